@@ -57,13 +57,13 @@ def is_iso_utc(text: str | Column) -> Column:
 def utc_date_of_iso(text: str | Column) -> Column:
     """The UTC calendar date of an ISO instant ending in Z; null for other text."""
     t = col(text)
-    return F.when(is_iso_utc(t), F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(is_iso_utc(t), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def calendar_date(text: str | Column) -> Column:
     """A ``yyyy-MM-dd`` snapshot date as DATE; null when it is not a valid date."""
     t = col(text)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def json_object(text: str | Column) -> Column:

@@ -50,6 +50,14 @@ def clear_keys(spark: SparkSession, root: str, ddl: str, keys: Iterable[tuple[st
         empty.write.mode("overwrite").parquet(key_path(root, process_date, region))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def read_partitioned(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """Read a zone with its declared schema (key columns stay strings)."""
     return spark.read.schema(ddl).option("basePath", root).parquet(root)
