@@ -76,3 +76,17 @@ def run_approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_approx_channel_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_channel_heavy_hitters(_history(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# The heavy-hitter counts are exact, so plain SQL states the result.
+
+APPROX_CHANNEL_HEAVY_HITTERS_SQL = """WITH entries AS (
+  SELECT region, process_date, video_id, min(channel_title) AS channel_title
+  FROM video_history WHERE video_id IS NOT NULL GROUP BY region, process_date, video_id),
+totals AS (SELECT region, count(*) AS total FROM entries GROUP BY region),
+counts AS (
+  SELECT region, channel_title, count(*) AS est_entries FROM entries
+  WHERE channel_title IS NOT NULL GROUP BY region, channel_title)
+SELECT c.region, c.channel_title, c.est_entries FROM counts c JOIN totals t USING (region)
+WHERE c.est_entries >= 0.01 * t.total"""

@@ -384,3 +384,156 @@ def run_reupload_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_title_hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_hashtag_trends(_history(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state what each query returns; the tests compare against them.
+
+ENTRIES_CTE = """
+entries AS (
+  SELECT region, process_date, video_id,
+         max(view_count) AS view_count, max(like_count) AS like_count,
+         max(comment_count) AS comment_count, min(channel_title) AS channel_title,
+         min(published_at) AS published_at, min(title) AS title,
+         TRY_CAST(process_date AS DATE) AS day
+  FROM video_history WHERE video_id IS NOT NULL
+  GROUP BY region, process_date, video_id
+)"""
+
+PUBLISHED_DATE = (
+    "CASE WHEN regexp_full_match(published_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z')"
+    " THEN TRY_CAST(substr(published_at, 1, 10) AS DATE) END"
+)
+
+TOP_VIDEOS_BY_VIEWS_SQL = f"""WITH {ENTRIES_CTE}
+SELECT process_date, region, CAST(rank AS INT) AS rank, video_id, view_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY process_date, region ORDER BY view_count DESC, video_id) AS rank
+  FROM entries WHERE view_count IS NOT NULL)
+WHERE rank <= 10"""
+
+VIDEO_CHART_SUMMARY_SQL = f"""WITH {ENTRIES_CTE}
+SELECT region, video_id, strftime(min(day), '%Y-%m-%d') AS first_date, strftime(max(day), '%Y-%m-%d') AS last_date,
+       count(DISTINCT process_date) AS days, max(view_count) AS max_views
+FROM entries GROUP BY region, video_id"""
+
+VIDEO_CHART_RUNS_SQL = f"""WITH {ENTRIES_CTE},
+islands AS (
+  SELECT region, video_id, day,
+         day - CAST(row_number() OVER (PARTITION BY region, video_id ORDER BY day) AS INT) AS island
+  FROM entries)
+SELECT region, video_id, strftime(min(day), '%Y-%m-%d') AS run_start, strftime(max(day), '%Y-%m-%d') AS run_end,
+       CAST(count(*) AS INT) AS run_days
+FROM islands GROUP BY region, video_id, island"""
+
+DAILY_VIEW_GROWTH_SQL = f"""WITH {ENTRIES_CTE}
+SELECT t.region, t.video_id, t.process_date, t.view_count, p.view_count AS prev_view_count,
+       t.view_count - p.view_count AS views_delta
+FROM entries t JOIN entries p ON t.region = p.region AND t.video_id = p.video_id AND p.day = t.day - 1"""
+
+COUNTER_REGRESSIONS_SQL = f"""WITH {ENTRIES_CTE}
+SELECT t.region, t.video_id, t.process_date, p.view_count AS prev_view_count, t.view_count
+FROM entries t JOIN entries p ON t.region = p.region AND t.video_id = p.video_id AND p.day = t.day - 1
+WHERE t.view_count < p.view_count"""
+
+CHART_NEW_ENTRIES_SQL = f"""WITH {ENTRIES_CTE}
+SELECT region, process_date, video_id FROM entries t
+WHERE NOT EXISTS (SELECT 1 FROM entries p WHERE p.region = t.region AND p.video_id = t.video_id AND p.day < t.day)"""
+
+CHART_DROPOUTS_SQL = f"""WITH {ENTRIES_CTE}
+SELECT region, process_date, video_id FROM entries t
+WHERE EXISTS (SELECT 1 FROM entries c WHERE c.region = t.region AND c.day = t.day + 1)
+  AND NOT EXISTS (SELECT 1 FROM entries n WHERE n.region = t.region AND n.video_id = t.video_id AND n.day = t.day + 1)"""
+
+ENGAGEMENT_RATIOS_SQL = f"""WITH {ENTRIES_CTE}
+SELECT region, process_date, video_id,
+       CASE WHEN view_count <> 0 THEN CAST(like_count AS DOUBLE) / view_count END AS like_ratio,
+       CASE WHEN view_count <> 0 THEN CAST(comment_count AS DOUBLE) / view_count END AS comment_ratio
+FROM entries"""
+
+VIDEO_VIEW_SERIES_FILLED_SQL = f"""WITH {ENTRIES_CTE},
+spans AS (SELECT region, video_id, min(day) AS lo, max(day) AS hi FROM entries GROUP BY region, video_id),
+days AS (SELECT region, video_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+joined AS (
+  SELECT d.region, d.video_id, d.day, e.view_count, e.video_id IS NOT NULL AS present
+  FROM days d LEFT JOIN entries e ON e.region = d.region AND e.video_id = d.video_id AND e.day = d.day)
+SELECT region, video_id, strftime(day, '%Y-%m-%d') AS process_date,
+       CASE WHEN present THEN view_count ELSE last_value(view_count IGNORE NULLS) OVER (
+         PARTITION BY region, video_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS views,
+       NOT present AS filled
+FROM joined"""
+
+FIRST_CHART_LAG_SQL = f"""WITH {ENTRIES_CTE},
+per_video AS (SELECT video_id, min(day) AS first_day, min(published_at) AS published_at FROM entries GROUP BY video_id)
+SELECT video_id, strftime(first_day, '%Y-%m-%d') AS first_date, published_at,
+       CAST(first_day - ({PUBLISHED_DATE}) AS INT) AS lag_days
+FROM per_video"""
+
+PUBLISHED_AGE_AT_ENTRY_SQL = f"""WITH {ENTRIES_CTE}
+SELECT region, process_date, video_id, CAST(day - ({PUBLISHED_DATE}) AS INT) AS age_days FROM entries"""
+
+CROSS_REGION_REACH_SQL = f"""WITH {ENTRIES_CTE}
+SELECT process_date, video_id, count(DISTINCT region) AS regions FROM entries GROUP BY process_date, video_id"""
+
+REGION_OVERLAP_JACCARD_SQL = f"""WITH {ENTRIES_CTE},
+sizes AS (SELECT process_date, region, count(*) AS n FROM entries GROUP BY process_date, region),
+pairs AS (
+  SELECT a.process_date, a.region AS region_a, b.region AS region_b, a.n AS n_a, b.n AS n_b
+  FROM sizes a JOIN sizes b ON a.process_date = b.process_date AND a.region < b.region),
+shared AS (
+  SELECT a.process_date, a.region AS region_a, b.region AS region_b, count(*) AS shared
+  FROM entries a JOIN entries b ON a.process_date = b.process_date AND a.video_id = b.video_id AND a.region < b.region
+  GROUP BY ALL)
+SELECT p.process_date, p.region_a, p.region_b, coalesce(s.shared, 0) AS shared,
+       CAST(coalesce(s.shared, 0) AS DOUBLE) / (p.n_a + p.n_b - coalesce(s.shared, 0)) AS jaccard
+FROM pairs p LEFT JOIN shared s USING (process_date, region_a, region_b)"""
+
+CHANNEL_DAILY_SHARE_SQL = f"""WITH {ENTRIES_CTE},
+counts AS (
+  SELECT process_date, region, channel_title, count(*) AS entries
+  FROM entries WHERE channel_title IS NOT NULL GROUP BY ALL)
+SELECT process_date, region, channel_title, entries,
+       CAST(entries AS DOUBLE) / sum(entries) OVER (PARTITION BY process_date, region) AS share
+FROM counts"""
+
+CHANNEL_LEADERBOARD_SQL = f"""WITH {ENTRIES_CTE},
+counts AS (
+  SELECT region, substr(process_date, 1, 7) AS month, channel_title, count(*) AS entries
+  FROM entries WHERE channel_title IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region, month ORDER BY entries DESC, channel_title) AS rank FROM counts)
+SELECT region, month, CAST(rank AS INT) AS rank, channel_title, entries FROM ranked WHERE rank <= 5"""
+
+WEEKLY_REGION_ROLLUP_SQL = f"""WITH {ENTRIES_CTE},
+weekly AS (SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start FROM entries)
+SELECT CAST(CASE grouping(week_start, region) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT) AS grouping_level,
+       week_start, region, count(*) AS entries, count(DISTINCT video_id) AS videos, sum(view_count) AS total_views
+FROM weekly GROUP BY GROUPING SETS ((week_start, region), (week_start), ())"""
+
+VIDEO_LATEST_STATS_SQL = f"""WITH {ENTRIES_CTE},
+last AS (SELECT video_id, max(day) AS last_day FROM entries GROUP BY video_id)
+SELECT e.video_id, strftime(l.last_day, '%Y-%m-%d') AS last_seen,
+       max(e.view_count) FILTER (WHERE e.day = l.last_day) AS latest_views,
+       max(e.view_count) AS max_views, count(DISTINCT e.region) AS regions
+FROM entries e JOIN last l USING (video_id) GROUP BY e.video_id, l.last_day"""
+
+VIDEO_TITLE_HISTORY_SQL = """WITH daily AS (
+  SELECT video_id, TRY_CAST(process_date AS DATE) AS day, min(title) AS title
+  FROM video_history WHERE video_id IS NOT NULL AND title IS NOT NULL GROUP BY video_id, process_date),
+marked AS (
+  SELECT *, CASE WHEN lag(title) OVER (PARTITION BY video_id ORDER BY day) = title THEN 0 ELSE 1 END AS changed
+  FROM daily),
+versioned AS (
+  SELECT *, sum(changed) OVER (PARTITION BY video_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM marked),
+versions AS (
+  SELECT video_id, version, min(day) AS from_day, max(day) AS to_day, min(title) AS title
+  FROM versioned GROUP BY video_id, version)
+SELECT video_id, strftime(from_day, '%Y-%m-%d') AS valid_from, strftime(to_day, '%Y-%m-%d') AS valid_to, title,
+       version = max(version) OVER (PARTITION BY video_id) AS is_current
+FROM versions"""
+
+TITLE_HASHTAG_TRENDS_SQL = """WITH tags AS (
+  SELECT process_date, video_id, lower(unnest(regexp_extract_all(title, '#[\\p{L}\\p{M}\\p{Nd}_]+'))) AS hashtag
+  FROM video_history WHERE video_id IS NOT NULL AND title IS NOT NULL)
+SELECT process_date, hashtag, count(DISTINCT video_id) AS videos FROM tags GROUP BY process_date, hashtag"""

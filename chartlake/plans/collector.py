@@ -261,3 +261,11 @@ def run_token_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_late_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_landed_pages(tables.responses(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+
+LATE_LANDED_PAGES_SQL = """SELECT fetch_id, page_no, fetched_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 AS delay_hours
+FROM (SELECT DISTINCT * FROM responses)
+WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 24 * 3600000000"""

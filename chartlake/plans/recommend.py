@@ -231,3 +231,41 @@ def run_chart_stay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_view_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_count_forecast(_history(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# Brute-force DuckDB statements (all pairs per snapshot key) for the exact
+# pair queries; fine for small tables, they state what the joins return.
+
+CHART_KEYS_CTE = """keys AS (
+  SELECT DISTINCT video_id, process_date, region FROM video_history WHERE video_id IS NOT NULL)"""
+
+CO_CHART_PAIRS_SQL = f"""WITH {CHART_KEYS_CTE}
+SELECT a.video_id AS video_a, b.video_id AS video_b, count(*) AS shared
+FROM keys a JOIN keys b ON a.process_date = b.process_date AND a.region = b.region AND a.video_id < b.video_id
+GROUP BY a.video_id, b.video_id HAVING count(*) >= 5"""
+
+APPROX_CO_CHART_SIMILARITY_SQL = f"""WITH {CHART_KEYS_CTE},
+sizes AS (SELECT video_id, count(*) AS n FROM keys GROUP BY video_id HAVING count(*) >= 5),
+kept AS (SELECT keys.* FROM keys JOIN sizes USING (video_id)),
+shared AS (
+  SELECT a.video_id AS video_a, b.video_id AS video_b, count(*) AS s
+  FROM kept a JOIN kept b ON a.process_date = b.process_date AND a.region = b.region AND a.video_id < b.video_id
+  GROUP BY ALL)
+SELECT video_a, video_b, jaccard FROM (
+  SELECT video_a, video_b, CAST(s AS DOUBLE) / (sa.n + sb.n - s) AS jaccard
+  FROM shared JOIN sizes sa ON sa.video_id = video_a JOIN sizes sb ON sb.video_id = video_b)
+WHERE jaccard >= 0.6"""
+
+CHANNEL_CO_CHART_COMPONENTS_SQL = """WITH RECURSIVE keys AS (
+  SELECT DISTINCT channel_title AS c, process_date, region FROM video_history
+  WHERE video_id IS NOT NULL AND channel_title IS NOT NULL),
+links AS (
+  SELECT a.c AS x, b.c AS y FROM keys a JOIN keys b
+    ON a.process_date = b.process_date AND a.region = b.region AND a.c <> b.c
+  GROUP BY a.c, b.c HAVING count(*) >= 10),
+reach (node, comp) AS (
+  SELECT x, x FROM links
+  UNION
+  SELECT r.node, l.y FROM reach r JOIN links l ON r.comp = l.x)
+SELECT node AS channel_title, min(comp) AS component FROM reach GROUP BY node"""

@@ -242,3 +242,128 @@ def run_snapshot_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
     first, last = file_date_span(files)
     return snapshot_gap_report(tables.tracked_regions(spark, tables_dir), files, first, last)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the landed tables that state what each report returns.
+
+_PATH = "'^(.*)/([^/]+)/([^/]+)\\.json$'"
+_READABLE = "coalesce(CASE WHEN json_valid(content) THEN json_type(content) END = 'OBJECT', false)"
+_ITEMS_TYPE = "CASE WHEN json_valid(content) THEN json_type(content, '$.items') END"
+_HAS_ITEMS = f"{_READABLE} AND coalesce({_ITEMS_TYPE} = 'ARRAY', false)"
+
+SNAPSHOT_ITEM_COUNTS_SQL = f"""SELECT file_path, regexp_extract(file_path, {_PATH}, 3) AS process_date,
+       regexp_extract(file_path, {_PATH}, 2) AS region,
+       CAST(coalesce(json_array_length(content, '$.items'), 0) AS INT) AS n_items,
+       CAST(coalesce(len(list_distinct(list_filter(
+         list_transform(CAST(json_extract(content, '$.items') AS JSON[]), lambda x: json_extract_string(x, '$.id')),
+         lambda x: x IS NOT NULL))), 0) AS INT) AS n_videos
+FROM snapshot_files WHERE {_READABLE}"""
+
+DAMAGED_SNAPSHOT_FILES_SQL = f"""SELECT * FROM (
+  SELECT file_path, size_bytes,
+         CASE WHEN length(content) = 0 THEN 'empty'
+              WHEN NOT ({_READABLE}) THEN 'invalid'
+              WHEN {_ITEMS_TYPE} IS DISTINCT FROM 'ARRAY' THEN 'no_items' END AS reason
+  FROM snapshot_files)
+WHERE reason IS NOT NULL"""
+
+SAVED_AT_DATE_MISMATCH_SQL = f"""SELECT * FROM (
+  SELECT file_path, regexp_extract(file_path, {_PATH}, 3) AS process_date,
+         CASE WHEN {_READABLE} THEN json_extract_string(content, '$.metadata.utc_saved_at') END AS utc_saved_at
+  FROM snapshot_files WHERE {_READABLE})
+WHERE utc_saved_at IS NULL OR substr(utc_saved_at, 1, 10) <> process_date"""
+
+_ITEMS_CTE = f"""items AS (
+  SELECT file_path, regexp_extract(file_path, {_PATH}, 1) AS root,
+         regexp_extract(file_path, {_PATH}, 2) AS region,
+         regexp_extract(file_path, {_PATH}, 3) AS process_date,
+         unnest(CAST(json_extract(content, '$.items') AS JSON[])) AS item,
+         generate_subscripts(CAST(json_extract(content, '$.items') AS JSON[]), 1) - 1 AS item_pos
+  FROM snapshot_files WHERE {_HAS_ITEMS})"""
+
+COUNTER_CAST_REJECTS_SQL = f"""WITH {_ITEMS_CTE},
+counters AS (
+  SELECT file_path, item_pos, 'viewCount' AS counter,
+         json_extract_string(item, '$.statistics.viewCount') AS raw_value, json_extract_string(item, '$.id') AS video_id
+  FROM items
+  UNION ALL
+  SELECT file_path, item_pos, 'likeCount', json_extract_string(item, '$.statistics.likeCount'),
+         json_extract_string(item, '$.id') FROM items
+  UNION ALL
+  SELECT file_path, item_pos, 'commentCount', json_extract_string(item, '$.statistics.commentCount'),
+         json_extract_string(item, '$.id') FROM items)
+SELECT file_path, CAST(item_pos AS INT) AS item_pos, counter, raw_value, video_id FROM counters
+WHERE raw_value IS NOT NULL
+  AND NOT (regexp_full_match(raw_value, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(trim(raw_value) AS BIGINT) IS NOT NULL)"""
+
+CHART_POSITIONS_SQL = f"""WITH {_ITEMS_CTE},
+firsts AS (
+  SELECT file_path, process_date, region, json_extract_string(item, '$.id') AS video_id, min(item_pos) AS pos
+  FROM items WHERE json_extract_string(item, '$.id') IS NOT NULL GROUP BY ALL)
+SELECT file_path, process_date, region,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY pos) AS INT) AS rank, video_id
+FROM firsts"""
+
+RANK_MOVEMENT_SQL = f"""WITH {_ITEMS_CTE},
+firsts AS (
+  SELECT file_path, root, process_date, region, json_extract_string(item, '$.id') AS video_id, min(item_pos) AS pos
+  FROM items WHERE json_extract_string(item, '$.id') IS NOT NULL GROUP BY ALL),
+ranks AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_path ORDER BY pos) AS INT) AS rank,
+         CAST(process_date AS DATE) AS day FROM firsts)
+SELECT t.root, t.region, t.process_date, t.video_id, t.rank, p.rank AS prev_rank,
+       CAST(p.rank - t.rank AS INT) AS movement
+FROM ranks t JOIN ranks p ON p.root = t.root AND p.region = t.region AND p.video_id = t.video_id AND p.day = t.day - 1"""
+
+STALE_SNAPSHOT_DETECTION_SQL = f"""WITH charts AS (
+  SELECT file_path, regexp_extract(file_path, {_PATH}, 1) AS root, regexp_extract(file_path, {_PATH}, 2) AS region,
+         regexp_extract(file_path, {_PATH}, 3) AS process_date,
+         TRY_CAST(regexp_extract(file_path, {_PATH}, 3) AS DATE) AS day,
+         list_transform(CAST(json_extract(content, '$.items') AS JSON[]), lambda x: json_extract_string(x, '$.id')) AS ids
+  FROM snapshot_files WHERE {_HAS_ITEMS})
+SELECT t.file_path, t.process_date, t.region, CAST(len(t.ids) AS INT) AS n_items
+FROM charts t
+WHERE len(t.ids) > 0 AND EXISTS (
+  SELECT 1 FROM charts p WHERE p.root = t.root AND p.region = t.region AND p.day = t.day - 1
+    AND to_json(p.ids) = to_json(t.ids))"""
+
+DURATION_BY_REGION_SQL = f"""WITH {_ITEMS_CTE},
+d AS (SELECT region, json_extract_string(item, '$.contentDetails.duration') AS duration FROM items),
+s AS (
+  SELECT region, CASE
+    WHEN duration = 'P0D' THEN 0
+    WHEN regexp_full_match(duration, 'P(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?') THEN
+      coalesce(TRY_CAST(regexp_extract(duration, '^P(?:([0-9]+)D)?', 1) AS BIGINT), 0) * 86400
+      + coalesce(TRY_CAST(regexp_extract(duration, 'T(?:([0-9]+)H)', 1) AS BIGINT), 0) * 3600
+      + coalesce(TRY_CAST(regexp_extract(duration, 'T(?:[0-9]+H)?([0-9]+)M', 1) AS BIGINT), 0) * 60
+      + coalesce(TRY_CAST(regexp_extract(duration, '([0-9]+)S$', 1) AS BIGINT), 0)
+    END AS seconds
+  FROM d)
+SELECT region, count(*) AS items, avg(seconds) AS avg_seconds, max(seconds) AS max_seconds
+FROM s WHERE seconds IS NOT NULL GROUP BY region"""
+
+SNAPSHOT_GAP_REPORT_SQL = f"""WITH span AS (
+  SELECT min(TRY_CAST(regexp_extract(file_path, {_PATH}, 3) AS DATE)) AS lo,
+         max(TRY_CAST(regexp_extract(file_path, {_PATH}, 3) AS DATE)) AS hi FROM snapshot_files),
+present AS (
+  SELECT DISTINCT regexp_extract(file_path, {_PATH}, 2) AS region, regexp_extract(file_path, {_PATH}, 3) AS process_date
+  FROM snapshot_files WHERE {_READABLE}),
+expected AS (
+  SELECT t.region, CAST(unnest(generate_series(greatest(span.lo, t.tracked_from),
+         CASE WHEN t.tracked_until IS NULL THEN span.hi ELSE least(span.hi, t.tracked_until) END,
+         INTERVAL 1 DAY)) AS DATE) AS day
+  FROM tracked_regions t, span WHERE t.active)
+SELECT e.region, strftime(e.day, '%Y-%m-%d') AS process_date FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.region = e.region AND p.process_date = strftime(e.day, '%Y-%m-%d'))"""
+
+BRONZE_FIELD_INVENTORY_SQL = f"""WITH RECURSIVE {_ITEMS_CTE},
+walk (process_date, field_path, v) AS (
+  SELECT process_date, k, json_extract(item, '$."' || k || '"') FROM (
+    SELECT process_date, item, unnest(json_keys(item)) AS k FROM items WHERE json_type(item) = 'OBJECT')
+  UNION ALL
+  SELECT process_date, field_path || '.' || k, json_extract(v, '$."' || k || '"') FROM (
+    SELECT process_date, field_path, v, unnest(json_keys(v)) AS k FROM walk WHERE json_type(v) = 'OBJECT'))
+SELECT process_date, field_path, count(*) AS n_items FROM walk
+WHERE NOT (json_type(v) = 'OBJECT' AND len(json_keys(v)) > 0)
+GROUP BY process_date, field_path"""
