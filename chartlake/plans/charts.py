@@ -507,7 +507,7 @@ SELECT region, month, CAST(rank AS INT) AS rank, channel_title, entries FROM ran
 WEEKLY_REGION_ROLLUP_SQL = f"""WITH {ENTRIES_CTE},
 weekly AS (SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start FROM entries)
 SELECT CAST(CASE grouping(week_start, region) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INT) AS grouping_level,
-       week_start, region, count(*) AS entries, count(DISTINCT video_id) AS videos, sum(view_count) AS total_views
+       week_start, region, count(*) AS entries, count(DISTINCT video_id) AS videos, CAST(sum(view_count) AS BIGINT) AS total_views
 FROM weekly GROUP BY GROUPING SETS ((week_start, region), (week_start), ())"""
 
 VIDEO_LATEST_STATS_SQL = f"""WITH {ENTRIES_CTE},

@@ -211,7 +211,9 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     links = matched.withColumn(
         "n_matches", F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "row_id"))
     ).where(F.col("n_matches") == 1).drop("n_matches")
-    return spark.sql(TOKEN_CHAIN_SQL, starts=starts, links=links)
+    # Both inputs are one small row per page; caching them keeps each step of
+    # the walk from parsing the page bodies again.
+    return spark.sql(TOKEN_CHAIN_SQL, starts=starts.cache(), links=links.cache())
 
 
 def late_landed_pages(responses: DataFrame, hours: float = 24.0) -> DataFrame:
@@ -265,7 +267,8 @@ def run_late_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-LATE_LANDED_PAGES_SQL = """SELECT fetch_id, page_no, fetched_at, landed_at,
+LATE_LANDED_PAGES_SQL = """SELECT fetch_id, page_no, timezone('UTC', fetched_at) AS fetched_at,
+       timezone('UTC', landed_at) AS landed_at,
        (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 AS delay_hours
 FROM (SELECT DISTINCT * FROM responses)
 WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 24 * 3600000000"""

@@ -65,7 +65,7 @@ class StoredSnapshots:
 
     keys: list[tuple[str, str]]
     empty_keys: list[tuple[str, str]]
-    damaged: DataFrame
+    damaged: DataFrame | None
 
 
 def parse_for_ingest(files: DataFrame) -> DataFrame:
@@ -77,39 +77,61 @@ def parse_for_ingest(files: DataFrame) -> DataFrame:
     )
 
 
-def store_bronze(spark: SparkSession, files: DataFrame, lake: Lake) -> StoredSnapshots:
-    """Parse raw files once and store their items in the bronze zone.
-
-    Damaged files (empty, invalid, or without an ``items`` array) are written
-    to the quarantine report and never treated as empty charts.
+def _store(
+    spark: SparkSession,
+    files: DataFrame,
+    lake: Lake,
+    strict: bool,
+    with_silver: bool,
+    required: list[tuple[str, str]] | None = None,
+) -> StoredSnapshots:
+    """Parse raw files once; store bronze (and silver) of every usable snapshot key.
+
+    The parsed charts are cached for the job's few actions: the damaged-file
+    report, the list of keys read, the bronze write and the silver write.
+    When ``required`` keys lack a usable file, the job fails before writing
+    anything and names them.
     """
     parsed = parse_for_ingest(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        damaged = snap.damaged_files(parsed)
-        damaged.write.mode("overwrite").parquet(lake.damaged)
-        counts = (
-            snap.usable(parsed)
-            .groupBy(*schemas.KEY)
-            .agg(F.sum("n_items").alias("n_items"))
-            .collect()
-        )
+        snap.damaged_files(parsed).write.mode("overwrite").parquet(lake.damaged)
+        counts = snap.usable(parsed).groupBy(*schemas.KEY).agg(F.sum("n_items").alias("n_items")).collect()
         keys = sorted((r["process_date"], r["region"]) for r in counts)
         empty = sorted((r["process_date"], r["region"]) for r in counts if r["n_items"] == 0)
+        absent = sorted(set(required or []) - set(keys))
+        if absent:
+            names = ", ".join(f"{r}/{d}" for d, r in absent)
+            raise FileNotFoundError(f"no readable raw snapshot for: {names}")
         if keys:
-            zones.write_partitioned(snap.explode_items(parsed, keep_empty_markers=True), lake.bronze)
+            bronze = snap.explode_items(parsed, keep_empty_markers=True)
+            zones.write_partitioned(bronze, lake.bronze)
+            if with_silver:
+                zones.write_partitioned(snap.refine_to_silver(bronze, strict=strict), lake.silver)
+                zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
     finally:
         parsed.unpersist()
     return StoredSnapshots(keys, empty, spark.read.parquet(lake.damaged))
 
 
+def store_bronze(spark: SparkSession, files: DataFrame, lake: Lake) -> StoredSnapshots:
+    """Parse raw files once and store their items in the bronze zone.
+
+    Damaged files (empty, invalid, or without an ``items`` array) are written
+    to the quarantine report and never treated as empty charts.
+    """
+    return _store(spark, files, lake, strict=False, with_silver=False)
+
+
 def read_bronze(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | None = None) -> DataFrame:
-    bronze = zones.read_partitioned(spark, lake.bronze, schemas.BRONZE_DDL)
-    return bronze if keys is None else zones.restrict_to_keys(bronze, keys)
+    if keys is None:
+        return zones.read_partitioned(spark, lake.bronze, schemas.BRONZE_DDL)
+    return zones.read_keys(spark, lake.bronze, schemas.BRONZE_DDL, keys)
 
 
 def read_silver(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | None = None) -> DataFrame:
-    silver = zones.read_partitioned(spark, lake.silver, schemas.SILVER_DDL)
-    return silver if keys is None else zones.restrict_to_keys(silver, keys)
+    if keys is None:
+        return zones.read_partitioned(spark, lake.silver, schemas.SILVER_DDL)
+    return zones.read_keys(spark, lake.silver, schemas.SILVER_DDL, keys)
 
 
 def store_silver(spark: SparkSession, lake: Lake, stored: StoredSnapshots, strict: bool = False) -> DataFrame:
@@ -140,9 +162,16 @@ def _bronze_view_ddl() -> list[str]:
 
 
 def raw_to_silver(spark: SparkSession, files: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
-    """Flagship daily job: raw chart files to bronze and silver; returns the silver rows."""
-    stored = store_bronze(spark, files, lake)
-    return store_silver(spark, lake, stored, strict=strict)
+    """Flagship daily job: raw chart files to bronze and silver; returns the stored silver rows.
+
+    Both zones are written from the same cached parse (one pass over the
+    JSON); the returned rows are read back from the silver partitions of the
+    keys just refreshed.
+    """
+    stored = _store(spark, files, lake, strict=strict, with_silver=True)
+    if not stored.keys:
+        return spark.createDataFrame([], schemas.SILVER_DDL)
+    return read_silver(spark, lake, stored.keys)
 
 
 def bronze_to_silver(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -193,12 +222,9 @@ def rerun_snapshot_days(
     selected = zones.restrict_to_keys(
         selected.withColumnsRenamed({"_date": "process_date", "_region": "region"}), wanted
     ).join(F.broadcast(key_df), schemas.KEY, "left_semi").drop(*schemas.KEY)
-    stored = store_bronze(spark, selected, lake)
-    absent = sorted(set(wanted) - set(stored.keys))
-    if absent and missing != "skip":
-        names = ", ".join(f"{r}/{d}" for d, r in absent)
-        raise FileNotFoundError(f"no readable raw snapshot for: {names}")
-    return store_silver(spark, lake, stored)
+    required = wanted if missing != "skip" else None
+    stored = _store(spark, selected, lake, strict=False, with_silver=True, required=required)
+    return read_silver(spark, lake, stored.keys)
 
 
 def silver_history_merge(spark: SparkSession, history: DataFrame, files: DataFrame, lake: Lake) -> DataFrame:
@@ -210,8 +236,7 @@ def silver_history_merge(spark: SparkSession, history: DataFrame, files: DataFra
     row as it was.  Running it again gives the same table.
     """
     zones.write_partitioned(history.select(*schemas.SILVER_COLUMNS), lake.silver)
-    stored = store_bronze(spark, files, lake)
-    store_silver(spark, lake, stored)
+    _store(spark, files, lake, strict=False, with_silver=True)
     return read_silver(spark, lake)
 
 

@@ -15,12 +15,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_DDL[name]).parquet(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than cores.
+
+    Landed documents are large text values that are parsed row by row; a
+    small table stored as one row group would otherwise be parsed by a single
+    task.  Large inputs already have many splits and are left alone (no
+    shuffle is added).
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "responses")
 
 
 def snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "snapshot_files")
+    """Landed raw chart files; small inputs are spread so parsing runs in parallel."""
+    return spread_small_input(read_table(spark, tables_dir, "snapshot_files"))
 
 
 def video_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def read_partitioned(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).option("basePath", root).parquet(root)
 
 
+def read_keys(spark: SparkSession, root: str, ddl: str, keys: list[tuple[str, str]]) -> DataFrame:
+    """Read only the leaf partitions of ``keys``.
+
+    Only those directories are listed, so a daily run over a zone with years
+    of history never lists the whole table.
+    """
+    if not keys:
+        return spark.createDataFrame([], ddl)
+    paths = [key_path(root, d, r) for d, r in sorted(set(keys))]
+    return spark.read.schema(ddl).option("basePath", root).parquet(*paths)
+
+
 def restrict_to_keys(df: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
     """Keep rows of the given snapshot keys.
 
