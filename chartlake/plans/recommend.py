@@ -160,13 +160,18 @@ def chart_stay_classifier(history: DataFrame, holdout_days: int = 14) -> DataFra
 # ------------------------------------------------------------------- forecast
 
 
-def view_count_forecast(history: DataFrame, horizon_days: int = 7, window_days: int = 14) -> DataFrame:
+def view_count_forecast(
+    history: DataFrame, horizon_days: int = 7, window_days: int = 7, damping: float = 0.9
+) -> DataFrame:
     """Forecast each video's views ``horizon_days`` after its last chart day, per region.
 
-    A least-squares line of views against day is fitted over the video's
-    entries in the last ``window_days`` before its last day (closed form from
-    grouped sums, no UDF); the forecast never falls below the last count.
-    With a single point the last count is carried forward.
+    Damped additive trend anchored on the last count: the daily slope is a
+    least-squares fit of views against day over the video's entries in the
+    last ``window_days`` (closed form from grouped sums, no UDF), and day ``i``
+    ahead adds ``slope * damping**i``, so growth fades as charting videos age
+    (Gardner and McKenzie, "Forecasting Trends in Time Series", 1985).  The
+    forecast never falls below the last count; a single point carries it
+    forward.
     """
     e = E.chart_entries(history, cluster_by=["region", "video_id"]).where(F.col("view_count").isNotNull())
     w = Window.partitionBy("region", "video_id")
@@ -185,9 +190,8 @@ def view_count_forecast(history: DataFrame, horizon_days: int = 7, window_days:
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-    predicted = intercept + slope * F.lit(float(horizon_days))
-    forecast = F.greatest(predicted, F.col("last_views").cast("double"))
+    steps = sum(damping**i for i in range(1, horizon_days + 1))
+    forecast = F.greatest(F.col("last_views") + slope * F.lit(steps), F.col("last_views").cast("double"))
     return fit.select(
         "region",
         "video_id",
