@@ -186,11 +186,19 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     join per step, so the work is spread by ``fetch_id``.
     """
     collapsed = A.collapse_repeats(responses)
-    cols = collapsed.columns
-    digest = F.xxhash64(*cols)
-    tie = F.row_number().over(Window.partitionBy("fetch_id", digest).orderBy(*cols))
-    with_ids = collapsed.withColumn("row_id", F.concat_ws(":", digest.cast("string"), tie.cast("string")))
-    pages = A.parse_pages(with_ids).select("fetch_id", "row_id", "page_no", "token", "next_token")
+    # Rows are distinct after the collapse; two independent hashes over every
+    # column name a row without sorting page bodies.
+    row_id = F.concat_ws(
+        ":",
+        F.col("page_no").cast("string"),
+        F.xxhash64(*collapsed.columns).cast("string"),
+        F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in collapsed.columns]), 256),
+    )
+    pages = (
+        A.parse_pages(collapsed.withColumn("row_id", row_id))
+        .select("fetch_id", "row_id", "page_no", "token", "next_token")
+        .checkpoint()
+    )
     starts = (
         pages.where(F.col("token").isNull())
         .withColumn("n_starts", F.count(F.lit(1)).over(Window.partitionBy("fetch_id")))
@@ -211,9 +219,10 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     links = matched.withColumn(
         "n_matches", F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "row_id"))
     ).where(F.col("n_matches") == 1).drop("n_matches")
-    # Both inputs are one small row per page; caching them keeps each step of
-    # the walk from parsing the page bodies again.
-    return spark.sql(TOKEN_CHAIN_SQL, starts=starts.cache(), links=links.cache())
+    # Both inputs are one small row per page, checkpointed to the shared
+    # checkpoint directory: every step of the walk reads them instead of
+    # parsing page bodies again, and lineage stays short.
+    return spark.sql(TOKEN_CHAIN_SQL, starts=starts.checkpoint(), links=links.checkpoint())
 
 
 def late_landed_pages(responses: DataFrame, hours: float = 24.0) -> DataFrame:
@@ -258,6 +267,7 @@ def run_page_chain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_token_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    session.checkpoint_dir(spark)
     return token_chain_order(spark, tables.responses(spark, tables_dir))
 
 

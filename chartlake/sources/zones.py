@@ -119,9 +119,8 @@ def read_raw_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     df = (
         spark.read.schema("value STRING, process_date STRING, region STRING")
-        .option("wholetext", "true")
         .option("basePath", root)
-        .text(root)
+        .text(root, wholetext=True)
     )
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -139,7 +138,7 @@ def read_landed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Each file becomes one row shaped like ``snapshot_files``; globs select the
     snapshots to read (for example ``root/US/2024-01-15.json``).
     """
-    df = spark.read.option("wholetext", "true").text(paths)
+    df = spark.read.text(paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("value").alias("content"),

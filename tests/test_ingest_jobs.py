@@ -145,3 +145,31 @@ def test_token_chain_order(spark, scale):
     folder = tables_dir(scale)
     same(collector.token_chain_order(spark, tables.responses(spark, folder)).collect(),
          brute.token_chain_order(folder))
+
+
+def test_landed_files_in_downloader_layout(spark, scratch):
+    """Raw files saved as {root}/{REGION}/{date}.json refine to the expected silver rows."""
+    # made-up chart document for the test
+    doc = {
+        "metadata": {"source": "youtube_v3_videos", "region": "US", "videoCategoryId": 10,
+                     "chart": "mostPopular", "utc_saved_at": "2024-01-15T06:00:00.123456+00:00"},
+        "items": [
+            {"id": "v1", "snippet": {"title": "Café 音", "channelTitle": "North", "publishedAt": "2024-01-10T04:00:00Z"},
+             "statistics": {"viewCount": "5000000000", "likeCount": "120", "commentCount": "7"},
+             "contentDetails": {"duration": "PT3M20S"}},
+            {"id": "v2", "snippet": {"title": "Quiet", "channelTitle": "South", "publishedAt": "2024-01-14T23:59:59Z"},
+             "statistics": {"viewCount": "0"}},
+        ],
+    }
+    root = os.path.join(scratch, "raw", "yt", "videos")
+    os.makedirs(os.path.join(root, "US"))
+    with open(os.path.join(root, "US", "2024-01-15.json"), "w", encoding="utf-8") as f:
+        json.dump(doc, f, ensure_ascii=False, indent=2)
+    files = zones.read_landed_files(spark, os.path.join(root, "*", "2024-01-15.json"))
+    silver = ingest.raw_to_silver(spark, files, Lake(os.path.join(scratch, "lake")))
+    assert sorted(map(tuple, silver.collect())) == [
+        ("v1", "Café 音", "North", "2024-01-10T04:00:00Z", 5000000000, 120, 7, "2024-01-15", "US"),
+        ("v2", "Quiet", "South", "2024-01-14T23:59:59Z", 0, None, None, "2024-01-15", "US"),
+    ]
+    bronze = ingest.read_bronze(spark, Lake(os.path.join(scratch, "lake"))).where("item_pos = 0").first()
+    assert json.loads(bronze.item.toJson())["contentDetails"] == {"duration": "PT3M20S"}
