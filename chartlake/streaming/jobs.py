@@ -6,12 +6,12 @@ checkpoint location, and is safe to stop and restart:
 
 * raw files -> bronze -> silver uses file sinks, whose commit log makes each
   micro-batch land exactly once; silver is a second stream reading bronze.
-* running counts keep their state in the checkpointed state store and
-  rewrite the (small) result table per batch, so a replayed batch changes
-  nothing.
-* page assembly appends each micro-batch of pages to a page store under a
-  directory named by the batch id (a replay overwrites the same directory),
-  then re-decides the winners and upserts the raw store by snapshot key.
+* running counts keep their state in the checkpointed state store and, in
+  update mode, rewrite only the day partitions of the keys a batch changed,
+  so a replayed batch changes nothing.
+* page assembly is incremental (:mod:`chartlake.streaming.assembly`): each
+  batch re-decides only the snapshot keys its fetches can change and upserts
+  the raw store, its report and the latest-count dimension by key.
 """
 
 from __future__ import annotations
@@ -23,12 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake import schemas
-from chartlake.functions import columns as C
-from chartlake.operators import assemble as A
 from chartlake.operators import snapshots as snap
-from chartlake.plans import collector
 from chartlake.plans.ingest import Lake
-from chartlake.sources import zones
+from chartlake.streaming.assembly import PageAssembly, frozen, read_partitions, replace_partitions
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -101,97 +98,50 @@ def region_day_counts(files: DataFrame) -> DataFrame:
     )
 
 
+COUNTS_DDL = "region STRING, n_files BIGINT, n_items BIGINT, process_date STRING"
+
+
 def streaming_region_day_counts(
-    spark: SparkSession, files: DataFrame, out_path: str, checkpoint_root: str, trigger: dict | None = None
+    spark: SparkSession, files: DataFrame, out_root: str, checkpoint_root: str, trigger: dict | None = None
 ) -> DataFrame:
-    """Keep the running counts in the state store and rewrite the result table each batch."""
+    """Keep running counts in the state store; upsert changed keys into a table partitioned by day.
+
+    In update mode each micro-batch carries the full counts of the keys it
+    changed; only the day partitions of those keys are rewritten.
+    """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        dates = [r[0] for r in changed.select("process_date").distinct().collect()]
+        if not dates:
+            return
+        kept = read_partitions(spark, out_root, COUNTS_DDL, "process_date", dates).join(
+            changed.select(*schemas.KEY), schemas.KEY, "left_anti"
+        )
+        merged = frozen(kept.unionByName(changed.select(*kept.columns)))
+        replace_partitions(spark, merged, out_root, "process_date", dates, COUNTS_DDL)
+        changed.unpersist()
 
     q = (
-        _writer(region_day_counts(files), os.path.join(checkpoint_root, "region_day_counts"), trigger or {"availableNow": True})
-        .outputMode("complete")
+        _writer(region_day_counts(files), os.path.join(checkpoint_root, "region_day_counts"),
+                trigger or {"availableNow": True})
+        .outputMode("update")
         .foreachBatch(publish)
         .start()
     )
     _run(q, True)
-    return spark.read.parquet(out_path)
+    return spark.read.schema(COUNTS_DDL).parquet(out_root).select(*schemas.KEY, "n_files", "n_items")
 
 
 # ------------------------------------------------------ page assembly stream
 
 
-def video_latest_counts(winning_items: DataFrame) -> DataFrame:
-    """Per video id: the latest winning snapshot containing it and its views there.
-
-    ``winning_items`` has ``process_date, region, utc_saved_at, item``.  The
-    latest snapshot is the one with the latest save time (ties: larger region,
-    then larger date); views are the largest readable viewCount of that id in it.
-    """
-    per_snapshot = winning_items.select(
-        *schemas.KEY,
-        "utc_saved_at",
-        C.variant_text("item", "$.id").alias("video_id"),
-        C.parse_counter(C.variant_text("item", "$.statistics.viewCount")).alias("views"),
-    ).where(F.col("video_id").isNotNull()).groupBy("video_id", *schemas.KEY, "utc_saved_at").agg(
-        F.max("views").alias("views")
-    )
-    latest = F.max(F.struct("utc_saved_at", "region", "process_date", "views"))
-    return per_snapshot.groupBy("video_id").agg(latest.alias("l")).select(
-        "video_id", F.col("l.process_date").alias("process_date"), F.col("l.region").alias("region"),
-        F.col("l.views").alias("views"),
-    )
-
-
-class PageAssembly:
-    """foreachBatch handler: store arriving pages, re-decide winners, upsert the raw store."""
-
-    def __init__(self, spark: SparkSession, lake: Lake):
-        self.spark = spark
-        self.lake = lake
-        self.pages_root = os.path.join(lake.root, "landed_pages")
-        self.report_path = os.path.join(lake.root, "raw_report")
-        self.videos_path = os.path.join(lake.root, "video_latest_counts")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(os.path.join(self.pages_root, f"batch-{batch_id:012d}"))
-        pages = spark.read.schema(schemas.RESPONSES_DDL).parquet(os.path.join(self.pages_root, "batch-*"))
-        checked = collector.checked_pages(pages)
-        winning, win_pages = collector.assemble_snapshots(checked)
-        snapshots = A.snapshot_items(win_pages)
-        docs = A.build_documents(snapshots).cache()
-        report = collector.raw_report(docs)
-        previous = self._previous_report()
-        current_rows = report.select(*schemas.KEY, "fetch_id", "utc_saved_at").collect()
-        current = {(r[0], r[1]): (r[2], r[3]) for r in current_rows}
-        changed = sorted(k for k, v in current.items() if previous.get(k) != v)
-        dropped = sorted(k for k in previous if k not in current)
-        if changed:
-            zones.write_raw_documents(zones.restrict_to_keys(docs, changed), self.lake.raw)
-        if dropped:
-            empty = spark.createDataFrame([], "value STRING")
-            for d, r in dropped:
-                empty.write.mode("overwrite").text(zones.key_path(self.lake.raw, d, r))
-        report.write.mode("overwrite").parquet(self.report_path)
-        items = A.page_item_rows(win_pages).join(winning.select("fetch_id", "utc_saved_at"), "fetch_id")
-        video_latest_counts(items).write.mode("overwrite").parquet(self.videos_path)
-        docs.unpersist()
-
-    def _previous_report(self) -> dict:
-        """Winner and save time per key as last published (empty before the first batch)."""
-        if not zones.path_exists(self.spark, self.report_path):
-            return {}
-        rows = self.spark.read.parquet(self.report_path).select(*schemas.KEY, "fetch_id", "utc_saved_at").collect()
-        return {(r[0], r[1]): (r[2], r[3]) for r in rows}
-
-
 def start_page_assembly(
     spark: SparkSession, pages: DataFrame, lake: Lake, checkpoint_root: str, trigger: dict | None = None,
-    wait: bool = False,
+    wait: bool = False, documents: bool = True, latest_counts: bool = True,
 ) -> tuple[StreamingQuery, PageAssembly]:
-    handler = PageAssembly(spark, lake)
+    """Start the incremental page assembly over a stream of landed pages."""
+    handler = PageAssembly(spark, lake, documents=documents, latest_counts=latest_counts)
     q = (
         _writer(pages, os.path.join(checkpoint_root, "page_assembly"), trigger or {"availableNow": True})
         .foreachBatch(handler)
@@ -203,14 +153,14 @@ def start_page_assembly(
 def streaming_responses_to_raw(
     spark: SparkSession, pages: DataFrame, lake: Lake, checkpoint_root: str, trigger: dict | None = None
 ) -> DataFrame:
-    """Assemble arriving pages into raw snapshots; return the final snapshot report."""
-    _, handler = start_page_assembly(spark, pages, lake, checkpoint_root, trigger, wait=True)
-    return spark.read.parquet(handler.report_path)
+    """Assemble arriving pages into raw snapshots; return the snapshot report."""
+    _, handler = start_page_assembly(spark, pages, lake, checkpoint_root, trigger, wait=True, latest_counts=False)
+    return handler.report()
 
 
 def streaming_video_latest_counts(
     spark: SparkSession, pages: DataFrame, lake: Lake, checkpoint_root: str, trigger: dict | None = None
 ) -> DataFrame:
     """Keep each video's latest view count current as pages arrive; return the dimension."""
-    _, handler = start_page_assembly(spark, pages, lake, checkpoint_root, trigger, wait=True)
-    return spark.read.parquet(handler.videos_path)
+    _, handler = start_page_assembly(spark, pages, lake, checkpoint_root, trigger, wait=True, documents=False)
+    return handler.latest_counts()
