@@ -7,10 +7,12 @@ follow the page-token chain, and pick one winning fetch per snapshot key
 and rejection happens before the winner is chosen, so a failed retry never
 replaces a good snapshot.
 
-Shuffle plan: pages are hash-partitioned by ``fetch_id`` once; the
-duplicate collapse, the per-page window and the per-fetch aggregate all reuse
-that partitioning.  Only the small per-fetch summary is shuffled again, by
-snapshot key, to choose winners.
+Shuffle plan: exact repeats collapse first, folding copies map-side so that
+even a page landed many times never reaches one task whole; bodies are parsed
+once after the collapse; pages are then shuffled by ``fetch_id`` for the
+per-fetch window, and the per-fetch aggregate reuses that partitioning.  Only
+the small per-fetch summary is shuffled again, by snapshot key, to choose
+winners.
 """
 
 from __future__ import annotations
@@ -33,12 +35,8 @@ def in_scope(responses: DataFrame, chart: str = schemas.RAW_CHART, category_id:
 
 
 def collapse_repeats(responses: DataFrame) -> DataFrame:
-    """Collapse exactly repeated page rows, clustering pages by fetch.
-
-    The distinct aggregate is satisfied by the ``fetch_id`` hash partitioning,
-    so the fetch-level window and aggregate that follow need no further shuffle.
-    """
-    return responses.repartition("fetch_id").dropDuplicates()
+    """Collapse exactly repeated page rows (map-side first, then across tasks)."""
+    return responses.dropDuplicates()
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -17,18 +17,15 @@ from chartlake.functions import columns as C
 ENTRY_KEY = ["region", "process_date", "video_id"]
 
 
-def chart_entries(history: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def chart_entries(history: DataFrame) -> DataFrame:
     """One row per chart entry with collapsed counters and a calendar ``day``.
 
-    ``cluster_by`` hash-partitions rows by a subset of the entry key before the
-    collapse.  The collapse is then satisfied by that partitioning, and a
-    following window or aggregate on the same columns (for example
-    ``["region", "video_id"]`` for per-video series) reuses it instead of
-    shuffling again.
+    The collapse is an ordinary aggregate, so repeated rows fold map-side
+    before the shuffle: even a group of copies holding a large share of the
+    history never reaches one task whole.  Per-video windows that follow
+    shuffle the collapsed entries, not the raw rows.
     """
     rows = history.where(F.col("video_id").isNotNull())
-    if cluster_by:
-        rows = rows.repartition(*cluster_by)
     return rows.groupBy(*ENTRY_KEY).agg(
         F.max("view_count").alias("view_count"),
         F.max("like_count").alias("like_count"),

@@ -1,11 +1,11 @@
 """Chart analytics over the silver history (one row per video per chart and day).
 
-All queries start from :func:`chartlake.operators.entries.chart_entries`.
-Per-video series (growth, runs, gaps) cluster entries by ``(region,
-video_id)`` once, so the collapse and the window share one shuffle.  Per-chart
-rankings use a window filtered to the top ranks, which Spark turns into a
-partial top-k before the shuffle, so a hot chart never sends all its rows to
-one task.
+All queries start from :func:`chartlake.operators.entries.chart_entries`,
+whose collapse folds repeated rows map-side before any shuffle.  Per-video
+series (growth, runs, gaps) then shuffle the collapsed entries once by
+``(region, video_id)``.  Per-chart rankings use a window filtered to the top
+ranks, which Spark turns into a partial top-k before the shuffle, so a hot
+chart never sends all its rows to one task.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def top_videos_by_views(history: DataFrame, k: int = 10) -> DataFrame:
 
 def video_chart_summary(history: DataFrame) -> DataFrame:
     """Per region and video: first and last chart day, days charted, peak views."""
-    e = E.chart_entries(history, cluster_by=PER_VIDEO)
+    e = E.chart_entries(history)
     return e.groupBy(*PER_VIDEO).agg(
         E.day_text(F.min("day")).alias("first_date"),
         E.day_text(F.max("day")).alias("last_date"),
@@ -46,7 +46,7 @@ def video_chart_summary(history: DataFrame) -> DataFrame:
 
 def video_chart_runs(history: DataFrame) -> DataFrame:
     """Maximal runs of consecutive calendar days a video spends on a region's chart."""
-    e = E.chart_entries(history, cluster_by=PER_VIDEO)
+    e = E.chart_entries(history)
     w = Window.partitionBy(*PER_VIDEO).orderBy("day")
     islands = e.withColumn("island", F.date_sub("day", F.row_number().over(w).cast("int")))
     return islands.groupBy(*PER_VIDEO, "island").agg(
@@ -61,7 +61,7 @@ def video_chart_runs(history: DataFrame) -> DataFrame:
 
 def daily_view_growth(history: DataFrame) -> DataFrame:
     """Day-over-day view growth of each video charting on consecutive days in a region."""
-    pairs = E.previous_day_pairs(E.chart_entries(history, cluster_by=PER_VIDEO))
+    pairs = E.previous_day_pairs(E.chart_entries(history))
     return pairs.select(
         *PER_VIDEO,
         "process_date",
@@ -73,7 +73,7 @@ def daily_view_growth(history: DataFrame) -> DataFrame:
 
 def counter_regressions(history: DataFrame) -> DataFrame:
     """Data-quality check: videos whose view count fell since the previous calendar day."""
-    pairs = E.previous_day_pairs(E.chart_entries(history, cluster_by=PER_VIDEO))
+    pairs = E.previous_day_pairs(E.chart_entries(history))
     return pairs.where(F.col("view_count") < F.col("prev_view_count")).select(
         *PER_VIDEO, "process_date", "prev_view_count", "view_count"
     )
@@ -81,7 +81,7 @@ def counter_regressions(history: DataFrame) -> DataFrame:
 
 def chart_new_entries(history: DataFrame) -> DataFrame:
     """Entries that are a video's first appearance on a region's chart."""
-    e = E.chart_entries(history, cluster_by=PER_VIDEO)
+    e = E.chart_entries(history)
     first = F.min("day").over(Window.partitionBy(*PER_VIDEO))
     return (
         e.withColumn("first_day", first)
@@ -92,7 +92,7 @@ def chart_new_entries(history: DataFrame) -> DataFrame:
 
 def chart_dropouts(history: DataFrame) -> DataFrame:
     """Videos present one day and absent the next although the region's chart exists then."""
-    e = E.chart_entries(history, cluster_by=PER_VIDEO)
+    e = E.chart_entries(history)
     candidates = E.with_neighbours(e).where(
         F.col("next_day").isNull() | (F.col("next_day") != F.date_add("day", 1))
     ).select("region", "process_date", "video_id", F.date_add("day", 1).alias("next_chart_day"))
@@ -122,7 +122,7 @@ def video_view_series_filled(history: DataFrame) -> DataFrame:
     Each entry emits itself plus the missing days up to the next entry, filled
     with the latest non-null count so far: one window, no join.
     """
-    e = E.chart_entries(history, cluster_by=PER_VIDEO)
+    e = E.chart_entries(history)
     w = Window.partitionBy(*PER_VIDEO).orderBy("day")
     carried = F.last("view_count", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     series = e.select(*PER_VIDEO, "day", "view_count", carried.alias("carry"), F.lead("day").over(w).alias("next_day"))
@@ -257,7 +257,7 @@ def video_latest_stats(history: DataFrame) -> DataFrame:
 def video_title_history(history: DataFrame) -> DataFrame:
     """Title versions per video: runs of consecutive observed dates with the same title."""
     rows = history.where(F.col("video_id").isNotNull() & F.col("title").isNotNull())
-    daily = rows.repartition("video_id").groupBy("video_id", "process_date").agg(F.min("title").alias("title"))
+    daily = rows.groupBy("video_id", "process_date").agg(F.min("title").alias("title"))
     daily = daily.withColumn("day", C.calendar_date("process_date"))
     w = Window.partitionBy("video_id").orderBy("day")
     changed = F.coalesce(F.lag("title").over(w) != F.col("title"), F.lit(True))
