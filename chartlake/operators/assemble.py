@@ -29,9 +29,18 @@ REASON_BODY = "body"
 REASON_CHAIN = "chain"
 
 
-def in_scope(responses: DataFrame, chart: str = schemas.RAW_CHART, category_id: str = "10") -> DataFrame:
-    """Pages of the requested chart and category (exact match); pushed to the scan."""
-    return responses.where((F.col("chart") == chart) & (F.col("category_id") == category_id))
+def in_scope(
+    responses: DataFrame,
+    chart: str = schemas.RAW_CHART,
+    category_id: str = "10",
+    regions: list[str] | None = None,
+) -> DataFrame:
+    """Pages of the requested chart and category (exact match; pushed to the scan),
+    optionally only of the given regions after normalisation."""
+    pages = responses.where((F.col("chart") == chart) & (F.col("category_id") == category_id))
+    if regions is not None:
+        pages = pages.where(C.normalize_region("region").isin(regions))
+    return pages
 
 
 def collapse_repeats(responses: DataFrame) -> DataFrame:
