@@ -67,7 +67,8 @@ def damaged_files(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _item_leaves(item: str) -> list:
+def item_leaves(item: str) -> list:
+    """The seven named leaves of a chart item VARIANT as text columns."""
     v = F.col(item)
     return [
         C.variant_text(v, "$.id").alias("video_id"),
@@ -94,7 +95,7 @@ def explode_items(snapshots: DataFrame, keep_empty_markers: bool = False) -> Dat
     return exploded.select(
         "file_path",
         F.col("item_pos").cast("int").alias("item_pos"),
-        *_item_leaves("item"),
+        *item_leaves("item"),
         "item",
         "process_date",
         "region",

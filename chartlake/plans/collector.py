@@ -16,7 +16,7 @@ from chartlake import schemas, session
 from chartlake.functions import columns as C
 from chartlake.operators import assemble as A
 from chartlake.operators import snapshots as snap
-from chartlake.plans.ingest import Lake, StoredSnapshots, _lake, store_silver
+from chartlake.plans.ingest import Lake, _lake, read_silver
 from chartlake.sources import tables, zones
 
 
@@ -105,10 +105,13 @@ def responses_to_raw(spark: SparkSession, responses: DataFrame, lake: Lake) -> D
 def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -> DataFrame:
     """Whole ingest: landed pages through raw, bronze and silver in one run.
 
-    Winning pages are parsed once: their items go to the raw documents and,
-    exploded with their chart position across pages, straight to bronze.
+    Pages are parsed once and cached; failed fetches are written to the
+    quarantine before winners are chosen.  The winning pages feed the raw
+    documents and, exploded with their chart position across pages, bronze
+    and silver directly, so no zone is read back except the silver result.
     """
     pages = checked_pages(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    win_pages = None
     try:
         rejected = A.fetch_summary(pages).where(~F.col("accepted"))
         rejected.write.mode("overwrite").parquet(lake.rejected_fetches)
@@ -120,22 +123,24 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
         if keys:
             zones.write_raw_documents(A.build_documents(A.snapshot_items(win_pages)), lake.raw)
             items = A.page_item_rows(win_pages)
+            source = F.concat_ws(
+                "/", F.lit(lake.raw), F.concat(F.lit("process_date="), "process_date"),
+                F.concat(F.lit("region="), "region"),
+            )
             bronze = items.select(
-                F.concat_ws(
-                    "/", F.lit(lake.raw), F.concat(F.lit("process_date="), "process_date"),
-                    F.concat(F.lit("region="), "region"),
-                ).alias("file_path"),
-                "item_pos",
-                *snap._item_leaves("item"),
-                "item",
-                *schemas.KEY,
+                source.alias("file_path"), "item_pos", *snap.item_leaves("item"), "item", *schemas.KEY
             )
             zones.write_partitioned(bronze, lake.bronze)
             zones.clear_keys(spark, lake.bronze, schemas.BRONZE_DDL, empty)
-        win_pages.unpersist()
+            zones.write_partitioned(snap.refine_to_silver(bronze), lake.silver)
+            zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
     finally:
+        if win_pages is not None:
+            win_pages.unpersist()
         pages.unpersist()
-    return store_silver(spark, lake, StoredSnapshots(keys, empty, None))
+    if not keys:
+        return spark.createDataFrame([], schemas.SILVER_DDL)
+    return read_silver(spark, lake, keys)
 
 
 def page_chain_audit(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,3 +146,58 @@ def read_landed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+
+
+# ----------------------------------------------------- upserts by partition
+
+
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint directory, computing it once.
+
+    Used where a store is rewritten from its own rows: the checkpoint no
+    longer reads the store, and caching first spares a second computation.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """Cache a small intermediate that several steps of a job reuse."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def read_partitions(spark: SparkSession, root: str, ddl: str, column: str, values: list[str]) -> DataFrame:
+    """Rows of the given partitions (``column=value`` directories) that exist under ``root``."""
+    paths = [os.path.join(root, f"{column}={v}") for v in sorted(set(values))]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", root).parquet(*paths)
+
+
+def overwrite_partitions(df: DataFrame, root: str, *columns: str) -> None:
+    """Replace the partitions of ``df`` under ``root`` (dynamic overwrite on ``columns``)."""
+    (
+        df.repartition(*columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(root)
+    )
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, root: str, column: str, values: list[str], ddl: str
+) -> None:
+    """Make partitions ``column=value`` for ``values`` hold exactly the rows of ``df``.
+
+    ``df`` must not read ``root`` any more (see :func:`frozen`); partitions
+    that end up without rows are overwritten with an empty file.
+    """
+    present = {str(r[0]) for r in df.select(column).distinct().collect()}
+    if present:
+        overwrite_partitions(df, root, column)
+    data_ddl = ", ".join(f for f in (p.strip() for p in ddl.split(",")) if f.split()[0] != column)
+    for value in sorted(set(values) - present):
+        path = os.path.join(root, f"{column}={value}")
+        if path_exists(spark, path):
+            spark.createDataFrame([], data_ddl).write.mode("overwrite").parquet(path)

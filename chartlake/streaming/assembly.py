@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,62 +50,10 @@ ITEMS_DDL = "video_id STRING, views BIGINT, utc_saved_at STRING, process_date ST
 LATEST_DDL = "video_id STRING, process_date STRING, region STRING, views BIGINT, video_bucket INT"
 
 
-def frozen(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint directory, computing it once.
-
-    Used where a store is rewritten from its own rows: the checkpoint no
-    longer reads the store, and caching first spares a second computation.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """Cache a small intermediate that several steps of the batch reuse."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     return zones.path_exists(spark, path)
 
 
-def read_partitions(spark: SparkSession, root: str, ddl: str, column: str, values: list[str]) -> DataFrame:
-    """Rows of the given partitions (``column=value`` directories) that exist under ``root``."""
-    paths = [os.path.join(root, f"{column}={v}") for v in sorted(set(values))]
-    paths = [p for p in paths if _exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).option("basePath", root).parquet(*paths)
-
-
-def _overwrite_partitions(df: DataFrame, root: str, *columns: str) -> None:
-    (
-        df.repartition(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(root)
-    )
-
-
-def replace_partitions(
-    spark: SparkSession, df: DataFrame, root: str, column: str, values: list[str], ddl: str
-) -> None:
-    """Make partitions ``column=value`` for ``values`` hold exactly the rows of ``df``.
-
-    ``df`` has been checkpointed, so it no longer reads ``root``; partitions
-    that end up without rows are overwritten with an empty file.
-    """
-    present = {str(r[0]) for r in df.select(column).distinct().collect()}
-    if present:
-        _overwrite_partitions(df, root, column)
-    data_ddl = ", ".join(f for f in (p.strip() for p in ddl.split(",")) if f.split()[0] != column)
-    for value in sorted(set(values) - present):
-        path = os.path.join(root, f"{column}={value}")
-        if _exists(spark, path):
-            spark.createDataFrame([], data_ddl).write.mode("overwrite").parquet(path)
-
-
-
 class PageAssembly:
     """``foreachBatch`` handler keeping the raw store and its reports current."""
 
@@ -125,19 +72,19 @@ class PageAssembly:
         self.latest_root = os.path.join(lake.root, "video_latest_counts")
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        df = kept(df)
+        df = zones.cached(df)
         self._held.append(df)
         return df
 
     def _freeze(self, df: DataFrame) -> DataFrame:
-        df = frozen(df)
+        df = zones.frozen(df)
         self._held.append(df)
         return df
 
     # ------------------------------------------------------------ stores
 
     def pages_of(self, fetch_days: list[str], fetch_ids: DataFrame) -> DataFrame:
-        pages = read_partitions(
+        pages = zones.read_partitions(
             self.spark, self.pages_root, schemas.RESPONSES_DDL + ", fetch_day STRING", "fetch_day", fetch_days
         )
         return pages.join(fetch_ids, "fetch_id", "left_semi").drop("fetch_day")
@@ -180,7 +127,7 @@ class PageAssembly:
         keys = {(r[0], r[1]) for r in fresh.select(*schemas.KEY).union(old.select(*schemas.KEY)).distinct().collect()}
         dates = sorted({d for d, _ in keys})
         merged = self._merge_summaries(dates, touched, fresh)
-        replace_partitions(spark, merged, self.summary_root, "process_date", dates, SUMMARY_DDL)
+        zones.replace_partitions(spark, merged, self.summary_root, "process_date", dates, SUMMARY_DDL)
 
         candidates = zones.restrict_to_keys(merged, sorted(keys))
         winning = self._keep(A.winners(candidates))
@@ -202,7 +149,7 @@ class PageAssembly:
         )
 
     def _merge_summaries(self, dates: list[str], touched: DataFrame, fresh: DataFrame) -> DataFrame:
-        kept_rows = read_partitions(self.spark, self.summary_root, SUMMARY_DDL, "process_date", dates).join(
+        kept_rows = zones.read_partitions(self.spark, self.summary_root, SUMMARY_DDL, "process_date", dates).join(
             touched, "fetch_id", "left_anti"
         )
         return self._freeze(kept_rows.unionByName(fresh.where(F.col("process_date").isin(dates))))
@@ -219,7 +166,7 @@ class PageAssembly:
             if self.documents:
                 docs = self._keep(A.build_documents(A.snapshot_items(win_pages)))
                 zones.write_raw_documents(docs, self.lake.raw)
-                _overwrite_partitions(collector.raw_report(docs), self.report_root, *schemas.KEY)
+                zones.overwrite_partitions(collector.raw_report(docs), self.report_root, *schemas.KEY)
             if self.latest_counts_on:
                 items = A.page_item_rows(win_pages).join(winning.select("fetch_id", "utc_saved_at"), "fetch_id")
                 per_snapshot = items.select(
@@ -232,7 +179,7 @@ class PageAssembly:
                 )
                 new_items = self._keep(per_snapshot.select("video_id", "views", "utc_saved_at", *schemas.KEY))
                 affected_videos = affected_videos.union(new_items.select("video_id"))
-                _overwrite_partitions(new_items, self.items_root, *schemas.KEY)
+                zones.overwrite_partitions(new_items, self.items_root, *schemas.KEY)
         self._clear(lost)
         if self.latest_counts_on:
             self._refresh_latest(affected_videos)
@@ -278,9 +225,9 @@ class PageAssembly:
             "video_id", F.col("l.process_date").alias("process_date"), F.col("l.region").alias("region"),
             F.col("l.views").alias("views"), bucket.alias("video_bucket"),
         )
-        others = read_partitions(spark, self.latest_root, LATEST_DDL, "video_bucket", [str(b) for b in buckets]).join(
+        others = zones.read_partitions(spark, self.latest_root, LATEST_DDL, "video_bucket", [str(b) for b in buckets]).join(
             videos, "video_id", "left_anti"
         )
         merged = self._freeze(others.unionByName(latest))
-        replace_partitions(spark, merged, self.latest_root, "video_bucket", [str(b) for b in buckets], LATEST_DDL)
+        zones.replace_partitions(spark, merged, self.latest_root, "video_bucket", [str(b) for b in buckets], LATEST_DDL)
 

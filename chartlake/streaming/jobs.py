@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake import schemas
 from chartlake.operators import snapshots as snap
 from chartlake.plans.ingest import Lake
-from chartlake.streaming.assembly import PageAssembly, frozen, read_partitions, replace_partitions
+from chartlake.sources import zones
+from chartlake.streaming.assembly import PageAssembly
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -115,11 +116,11 @@ def streaming_region_day_counts(
         dates = [r[0] for r in changed.select("process_date").distinct().collect()]
         if not dates:
             return
-        kept = read_partitions(spark, out_root, COUNTS_DDL, "process_date", dates).join(
+        kept = zones.read_partitions(spark, out_root, COUNTS_DDL, "process_date", dates).join(
             changed.select(*schemas.KEY), schemas.KEY, "left_anti"
         )
-        merged = frozen(kept.unionByName(changed.select(*kept.columns)))
-        replace_partitions(spark, merged, out_root, "process_date", dates, COUNTS_DDL)
+        merged = zones.frozen(kept.unionByName(changed.select(*kept.columns)))
+        zones.replace_partitions(spark, merged, out_root, "process_date", dates, COUNTS_DDL)
         changed.unpersist()
 
     q = (

@@ -125,3 +125,15 @@ def test_view_count_forecast_beats_last_value_on_held_out_week(spark, cutoff):
         n += 1
     assert n > 20
     assert model_err <= naive_err
+
+
+def test_video_dimension_upserts_match_batch(spark, scratch):
+    from chartlake.plans import dimensions
+
+    h = history(spark, "sf0.01")
+    batch = sorted(map(tuple, charts.video_latest_stats(h).collect()))
+    root = f"{scratch}/dimension"
+    dimensions.upsert_video_latest_stats(spark, h.where("process_date >= '2024-02-15'"), root)
+    dimensions.upsert_video_latest_stats(spark, h.where("process_date < '2024-02-15'"), root)
+    upserted = sorted(map(tuple, dimensions.upsert_video_latest_stats(spark, h, root).collect()))
+    assert upserted == batch
