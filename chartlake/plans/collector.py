@@ -130,9 +130,9 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
             bronze = items.select(
                 source.alias("file_path"), "item_pos", *snap.item_leaves("item"), "item", *schemas.KEY
             )
-            zones.write_partitioned(bronze, lake.bronze)
+            zones.write_partitioned(bronze, lake.bronze, cluster=False)
             zones.clear_keys(spark, lake.bronze, schemas.BRONZE_DDL, empty)
-            zones.write_partitioned(snap.refine_to_silver(bronze), lake.silver)
+            zones.write_partitioned(snap.refine_to_silver(bronze), lake.silver, cluster=False)
             zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
     finally:
         if win_pages is not None:

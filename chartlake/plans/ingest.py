@@ -104,9 +104,9 @@ def _store(
             raise FileNotFoundError(f"no readable raw snapshot for: {names}")
         if keys:
             bronze = snap.explode_items(parsed, keep_empty_markers=True)
-            zones.write_partitioned(bronze, lake.bronze)
+            zones.write_partitioned(bronze, lake.bronze, cluster=False)
             if with_silver:
-                zones.write_partitioned(snap.refine_to_silver(bronze, strict=strict), lake.silver)
+                zones.write_partitioned(snap.refine_to_silver(bronze, strict=strict), lake.silver, cluster=False)
                 zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
     finally:
         parsed.unpersist()

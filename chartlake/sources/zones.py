@@ -22,14 +22,17 @@ def key_path(root: str, process_date: str, region: str) -> str:
     return os.path.join(root, f"process_date={process_date}", f"region={region}")
 
 
-def write_partitioned(df: DataFrame, root: str, fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, root: str, fmt: str = "parquet", cluster: bool = True) -> None:
     """Write ``df`` under ``root`` partitioned by snapshot key, replacing only its keys.
 
-    Rows are first clustered by key so each key lands in few files.
+    With ``cluster`` rows are first shuffled by key so each key lands in one
+    file.  Rows exploded from raw documents already sit with their document
+    (one snapshot per row, one task), so the ingest writes them unshuffled.
     """
+    if cluster:
+        df = df.repartition(*schemas.KEY)
     (
-        df.repartition(*schemas.KEY)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.KEY)
         .format(fmt)
@@ -100,11 +103,11 @@ def write_raw_documents(docs: DataFrame, root: str) -> None:
     """Write one UTF-8 JSON document per snapshot key (non-ASCII left unescaped).
 
     ``docs`` has ``process_date, region, document`` (the JSON text).  Each key
-    has exactly one row, so each leaf partition holds a single document.
+    has exactly one row, so each leaf partition holds a single document and
+    no shuffle is needed.
     """
     (
         docs.select("document", *schemas.KEY)
-        .repartition(*schemas.KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.KEY)
