@@ -22,7 +22,7 @@ DIMENSION_DDL = (
     "video_id STRING, last_day DATE, latest_views BIGINT, max_views BIGINT, region_set ARRAY<STRING>, "
     "video_bucket INT"
 )
-BUCKETS = 64
+BUCKETS = 16
 
 
 def video_stats(history: DataFrame) -> DataFrame:

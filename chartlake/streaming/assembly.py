@@ -36,7 +36,10 @@ from chartlake.plans import collector
 from chartlake.plans.ingest import Lake
 from chartlake.sources import zones
 
-VIDEO_BUCKETS = 64
+# Buckets of the latest-count dimension.  A batch touches videos in nearly
+# every bucket, so the bucket count sets file size, not rewrite volume: size
+# it so a bucket holds a few hundred MB (16 suits ~100M videos).
+VIDEO_BUCKETS = 16
 
 SUMMARY_DDL = (
     "fetch_id STRING, region STRING, fetched_at_max TIMESTAMP, utc_saved_at STRING, accepted BOOLEAN, "
@@ -57,10 +60,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class PageAssembly:
     """``foreachBatch`` handler keeping the raw store and its reports current."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, documents: bool = True, latest_counts: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lake: Lake,
+        documents: bool = True,
+        latest_counts: bool = True,
+        video_buckets: int = VIDEO_BUCKETS,
+    ):
         """``documents``: keep raw documents and their report; ``latest_counts``:
-        keep the winning items and the latest-count dimension."""
+        keep the winning items and the latest-count dimension in
+        ``video_buckets`` buckets."""
         self.spark = spark
+        self.video_buckets = video_buckets
         self.lake = lake
         self.documents = documents
         self.latest_counts_on = latest_counts
@@ -214,7 +226,7 @@ class PageAssembly:
         """Recompute the latest winning snapshot of each affected video and upsert by bucket."""
         spark = self.spark
         videos = self._keep(videos.distinct())
-        bucket = F.pmod(F.xxhash64("video_id"), F.lit(VIDEO_BUCKETS)).cast("int")
+        bucket = F.pmod(F.xxhash64("video_id"), F.lit(self.video_buckets)).cast("int")
         buckets = sorted(r[0] for r in videos.select(bucket.alias("b")).distinct().collect())
         if not buckets:
             return
