@@ -137,3 +137,27 @@ def test_video_dimension_upserts_match_batch(spark, scratch):
     dimensions.upsert_video_latest_stats(spark, h.where("process_date < '2024-02-15'"), root)
     upserted = sorted(map(tuple, dimensions.upsert_video_latest_stats(spark, h, root).collect()))
     assert upserted == batch
+
+
+def test_overlap_join_finds_every_pair_of_made_up_sets(spark):
+    """Prefix-filtered pairs equal a brute-force comparison of all pairs, hot element included."""
+    import itertools
+    import random
+
+    from chartlake.operators import overlap
+
+    rng = random.Random(7)
+    sets = {f"s{i:03d}": {f"e{rng.randrange(40)}" for _ in range(rng.randrange(1, 15))} | {"hot"} for i in range(60)}
+    rows = [(s, e) for s, es in sets.items() for e in es] + [("s000", "hot")]  # a repeated membership
+    members = spark.createDataFrame(rows, "set_id STRING, element STRING")
+    want_overlap, want_jaccard = set(), set()
+    for a, b in itertools.combinations(sorted(sets), 2):
+        shared = len(sets[a] & sets[b])
+        if shared >= 3:
+            want_overlap.add((a, b, shared))
+        if shared / len(sets[a] | sets[b]) >= 0.6:
+            want_jaccard.add((a, b))
+    got = {(r.a, r.b, r.shared) for r in overlap.overlap_pairs(members, 3).collect()}
+    assert got == want_overlap
+    got_j = {(r.a, r.b) for r in overlap.jaccard_pairs(members, 0.6).collect()}
+    assert got_j == want_jaccard
