@@ -298,6 +298,25 @@ def title_hashtag_trends(history: DataFrame) -> DataFrame:
     return tags.groupBy("process_date", "hashtag").agg(F.count_distinct("video_id").alias("videos"))
 
 
+def chart_turnover(history: DataFrame) -> DataFrame:
+    """Per region and day whose previous calendar day also has a chart: how much of it is new.
+
+    ``carried_over`` counts entries also on the previous day's chart of the
+    region; ``turnover`` is the share of entries that were not.
+    """
+    e = E.chart_entries(history).select("region", "process_date", "video_id", "day")
+    previous = e.select("region", "video_id", F.date_add("day", 1).alias("day"))
+    flagged = e.join(previous.withColumn("carried", F.lit(1)), ["region", "video_id", "day"], "left")
+    charts = E.chart_days(e).select("region", F.date_add("day", 1).alias("day"))
+    counts = flagged.join(charts, ["region", "day"], "left_semi").groupBy("region", "process_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.count("carried").alias("carried_over")
+    )
+    return counts.select(
+        "region", "process_date", "entries", "carried_over",
+        (1.0 - F.col("carried_over") / F.col("entries")).cast("double").alias("turnover"),
+    )
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -386,6 +405,10 @@ def run_title_hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_hashtag_trends(_history(spark, tables_dir))
 
 
+def run_chart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return chart_turnover(_history(spark, tables_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what each query returns; the tests compare against them.
@@ -537,3 +560,12 @@ TITLE_HASHTAG_TRENDS_SQL = """WITH tags AS (
   SELECT process_date, video_id, lower(unnest(regexp_extract_all(title, '#[\\p{L}\\p{M}\\p{Nd}_]+'))) AS hashtag
   FROM video_history WHERE video_id IS NOT NULL AND title IS NOT NULL)
 SELECT process_date, hashtag, count(DISTINCT video_id) AS videos FROM tags GROUP BY process_date, hashtag"""
+
+CHART_TURNOVER_SQL = f"""WITH {ENTRIES_CTE}
+SELECT t.region, t.process_date, count(*) AS entries,
+       count(p.video_id) AS carried_over,
+       1.0 - CAST(count(p.video_id) AS DOUBLE) / count(*) AS turnover
+FROM entries t
+LEFT JOIN entries p ON p.region = t.region AND p.video_id = t.video_id AND p.day = t.day - 1
+WHERE EXISTS (SELECT 1 FROM entries c WHERE c.region = t.region AND c.day = t.day - 1)
+GROUP BY t.region, t.process_date"""

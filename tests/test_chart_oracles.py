@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chartlake.plans import charts
+from chartlake.sources import tables
 from compare import assert_same_rows
 from conftest import tables_dir
 
@@ -28,6 +29,7 @@ CASES = [
     (charts.video_latest_stats, charts.VIDEO_LATEST_STATS_SQL),
     (charts.video_title_history, charts.VIDEO_TITLE_HISTORY_SQL),
     (charts.title_hashtag_trends, charts.TITLE_HASHTAG_TRENDS_SQL),
+    (charts.chart_turnover, charts.CHART_TURNOVER_SQL),
 ]
 
 
@@ -35,5 +37,5 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, scale, query, sql):
     folder = tables_dir(scale)
-    history = spark.read.schema(charts.tables.schemas.SILVER_DDL).parquet(f"{folder}/video_history.parquet")
+    history = tables.video_history(spark, folder)
     assert_same_rows(query(history), folder, sql)
