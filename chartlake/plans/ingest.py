@@ -7,11 +7,13 @@ partitioned by ``(process_date, region)``; a rerun replaces exactly the
 snapshot keys it read, and a key whose new chart is empty loses its old rows.
 
 Plan shape: the JSON text is parsed once per file (no schema inference);
-the parsed charts are cached for the few small actions of the job (key list,
-damaged-file report, bronze write); silver is then derived from stored bronze
-with partition filters and column pruning, so the ``item`` VARIANT column is
-never read for silver.  No step shuffles except the clustering by key before
-each write.
+the parsed charts are cached for the few small actions of the job (damaged
+file report, key list, bronze write, silver write).  Parsing, exploding and
+refining fuse into one stage with no shuffle: a snapshot is one row, so its
+items already sit in one task when the partitioned writers run.
+``bronze_to_silver`` instead reads only the stored bronze partitions of the
+requested keys (listing just those directories) and prunes the ``item``
+VARIANT column.
 """
 
 from __future__ import annotations
