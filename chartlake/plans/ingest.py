@@ -1,8 +1,8 @@
 """The daily refinement jobs: raw chart files to bronze and silver zones.
 
 The flagship job reads landed raw chart documents, stores every item in a
-bronze zone (all fields kept, plus chart position and snapshot key), reads
-bronze back and stores the flat, typed silver table.  Both zones are
+bronze zone (all fields kept, plus chart position and snapshot key), and
+stores the flat, typed silver table refined from the same bronze rows.  Both zones are
 partitioned by ``(process_date, region)``; a rerun replaces exactly the
 snapshot keys it read, and a key whose new chart is empty loses its old rows.
 
