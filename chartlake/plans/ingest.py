@@ -214,16 +214,17 @@ def rerun_snapshot_days(
         regions = regions or [schemas.DEFAULT_REGION]
         keys = sorted({(d, r) for d in (dates or []) for r in regions})
     wanted = sorted(set(keys))
-    key_df = spark.createDataFrame(wanted, "process_date STRING, region STRING")
-    selected = files.withColumns(
-        {
-            "_date": F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 3),
-            "_region": F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 2),
-        }
+    # the request is a list held by the caller, so broadcasting it is bounded
+    key_df = F.broadcast(spark.createDataFrame(wanted, "process_date STRING, region STRING"))
+    path_key = [
+        F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 3).alias("process_date"),
+        F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 2).alias("region"),
+    ]
+    selected = (
+        files.select("*", *path_key)
+        .join(key_df, schemas.KEY, "left_semi")
+        .drop(*schemas.KEY)
     )
-    selected = zones.restrict_to_keys(
-        selected.withColumnsRenamed({"_date": "process_date", "_region": "region"}), wanted
-    ).join(F.broadcast(key_df), schemas.KEY, "left_semi").drop(*schemas.KEY)
     required = wanted if missing != "skip" else None
     stored = _store(spark, selected, lake, strict=False, with_silver=True, required=required)
     return read_silver(spark, lake, stored.keys)
