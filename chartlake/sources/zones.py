@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake import schemas
+from chartlake import schemas, session
 
 
 def key_path(root: str, process_date: str, region: str) -> str:
@@ -155,12 +155,16 @@ def read_landed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def frozen(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint directory, computing it once.
+    """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
-    Used where a store is rewritten from its own rows: the checkpoint no
-    longer reads the store, and caching first spares a second computation.
+    Cuts lineage in one job: used where a store is rewritten from its own
+    rows, so the result no longer reads the store it replaces.  The folder is
+    new for each call and lives on the cluster's shared checkpoint storage.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    spark = df.sparkSession
+    path = session.scratch_root(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def cached(df: DataFrame) -> DataFrame:
