@@ -128,9 +128,9 @@ class PageAssembly:
         landed.write.mode("append").partitionBy("fetch_day").parquet(self.pages_root)
 
         touched = self._keep(A.in_scope(batch).select("fetch_id").distinct())
-        if touched.isEmpty():
-            return
         days = [r[0] for r in landed.join(touched, "fetch_id", "left_semi").select("fetch_day").distinct().collect()]
+        if not days:
+            return
         # earlier pages of the touched fetches may sit in other day partitions
         old = self._summaries_of(touched)
         days = sorted(set(days) | {d for r in old.select("fetch_days").collect() for d in (r[0] or [])})
@@ -168,11 +168,12 @@ class PageAssembly:
 
     def _publish(self, keys: list[tuple[str, str]], winning: DataFrame) -> None:
         spark = self.spark
-        won = {(r["process_date"], r["region"]) for r in winning.select(*schemas.KEY).collect()}
+        win_rows = winning.select(*schemas.KEY, "fetch_days").collect()
+        won = {(r["process_date"], r["region"]) for r in win_rows}
         lost = sorted(set(keys) - won)
         affected_videos = self._videos_of(keys) if self.latest_counts_on else None
         if won:
-            days = sorted({d for r in winning.select("fetch_days").collect() for d in r[0]})
+            days = sorted({d for r in win_rows for d in r["fetch_days"]})
             pages = collector.checked_pages(self.pages_of(days, winning.select("fetch_id")))
             win_pages = self._keep(A.winning_pages(pages, winning))
             if self.documents:
