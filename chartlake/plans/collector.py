@@ -199,10 +199,10 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
         F.xxhash64(*collapsed.columns).cast("string"),
         F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in collapsed.columns]), 256),
     )
-    pages = (
-        A.parse_pages(collapsed.withColumn("row_id", row_id))
-        .select("fetch_id", "row_id", "page_no", "token", "next_token")
-        .checkpoint()
+    pages = zones.frozen(
+        A.parse_pages(collapsed.withColumn("row_id", row_id)).select(
+            "fetch_id", "row_id", "page_no", "token", "next_token"
+        )
     )
     starts = (
         pages.where(F.col("token").isNull())
@@ -224,10 +224,10 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     links = matched.withColumn(
         "n_matches", F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "row_id"))
     ).where(F.col("n_matches") == 1).drop("n_matches")
-    # Both inputs are one small row per page, checkpointed to the shared
-    # checkpoint directory: every step of the walk reads them instead of
-    # parsing page bodies again, and lineage stays short.
-    return spark.sql(TOKEN_CHAIN_SQL, starts=starts.checkpoint(), links=links.checkpoint())
+    # Both inputs are one small row per page, written as tables in the shared
+    # checkpoint folder: every step of the walk reads them instead of parsing
+    # page bodies again, and lineage stays short.
+    return spark.sql(TOKEN_CHAIN_SQL, starts=zones.frozen(starts), links=zones.frozen(links))
 
 
 def late_landed_pages(responses: DataFrame, hours: float = 24.0) -> DataFrame:

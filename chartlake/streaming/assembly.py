@@ -18,8 +18,8 @@ it can change:
    new winning items of those keys only, and upserted by video bucket.
 
 Work per batch grows with the batch and the keys it touches, not with the
-history.  Lineage is cut with ``checkpoint()`` in the shared checkpoint
-directory before a store is rewritten from its own rows.
+history.  Before a store is rewritten from its own rows, the new rows are
+written as a staged table in the shared checkpoint folder, cutting lineage.
 """
 
 from __future__ import annotations
