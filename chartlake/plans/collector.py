@@ -190,6 +190,7 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     a page already visited.  A recursive CTE walks all fetches at once, one
     join per step, so the work is spread by ``fetch_id``.
     """
+    session.allow_unbounded_recursion(spark)
     collapsed = A.collapse_repeats(responses)
     # Rows are distinct after the collapse; two independent hashes over every
     # column name a row without sorting page bodies.

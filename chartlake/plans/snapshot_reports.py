@@ -92,6 +92,7 @@ def bronze_field_inventory(spark: SparkSession, files: DataFrame) -> DataFrame:
     Leaves are values that are not non-empty objects; arrays are not descended.
     A recursive CTE walks object levels to any depth, all items at once.
     """
+    session.allow_unbounded_recursion(spark)
     items = snap.usable(snap.parse_snapshot_files(files)).select(
         "process_date", F.explode("items").alias("item")
     )

@@ -41,6 +41,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_unbounded_recursion(spark: SparkSession) -> None:
+    """Let recursive CTEs run to the end of the data.
+
+    Walks that follow the data (page-token chains, nested objects) must not be
+    cut short; Spark's default safety limits on recursive CTEs (100 levels,
+    one million rows) would stop them with an error on large inputs.  The
+    limits are read when a query runs, so they are set on the session.
+    """
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint directory the cluster names in ``spark.checkpoint.dir``.
 

@@ -173,3 +173,18 @@ def test_landed_files_in_downloader_layout(spark, scratch):
     ]
     bronze = ingest.read_bronze(spark, Lake(os.path.join(scratch, "lake"))).where("item_pos = 0").first()
     assert json.loads(bronze.item.toJson())["contentDetails"] == {"duration": "PT3M20S"}
+
+
+def test_long_token_chains_are_walked_to_the_end(spark):
+    """A made-up fetch of 150 pages: the walk follows every token, past any default depth limit."""
+    import datetime as dt
+
+    when = dt.datetime(2024, 1, 1)
+    rows = []
+    for n in range(150):
+        body = json.dumps({"items": [], **({"nextPageToken": f"t{n + 1}"} if n < 149 else {})})
+        rows.append(("long", "US", "mostPopular", "10", n, None if n == 0 else f"t{n}", 200, body, when, when))
+    ddl = ("fetch_id STRING, region STRING, chart STRING, category_id STRING, page_no INT, page_token STRING, "
+           "status INT, body STRING, fetched_at TIMESTAMP, landed_at TIMESTAMP")
+    got = collector.token_chain_order(spark, spark.createDataFrame(rows, ddl)).collect()
+    assert sorted((r.chain_pos, r.page_no) for r in got) == [(n, n) for n in range(150)]
