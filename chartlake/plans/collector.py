@@ -16,7 +16,7 @@ from chartlake import schemas, session
 from chartlake.functions import columns as C
 from chartlake.operators import assemble as A
 from chartlake.operators import snapshots as snap
-from chartlake.plans.ingest import Lake, _lake, read_silver
+from chartlake.plans.ingest import Lake, read_silver, run_lake
 from chartlake.sources import tables, zones
 
 
@@ -246,11 +246,11 @@ def late_landed_pages(responses: DataFrame, hours: float = 24.0) -> DataFrame:
 
 
 def run_responses_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses_to_raw(spark, tables.responses(spark, tables_dir), _lake(spark, "responses-to-raw"))
+    return responses_to_raw(spark, tables.responses(spark, tables_dir), run_lake(spark, "responses-to-raw"))
 
 
 def run_responses_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses_to_silver(spark, tables.responses(spark, tables_dir), _lake(spark, "responses-to-silver"))
+    return responses_to_silver(spark, tables.responses(spark, tables_dir), run_lake(spark, "responses-to-silver"))
 
 
 def run_fetch_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -246,23 +246,24 @@ def silver_history_merge(spark: SparkSession, history: DataFrame, files: DataFra
 # ---------------------------------------------------------------- table runners
 
 
-def _lake(spark: SparkSession, purpose: str) -> Lake:
+def run_lake(spark: SparkSession, purpose: str) -> Lake:
+    """A fresh lake for one run of a job, under the session's shared checkpoint folder."""
     session.prepare(spark)
     return Lake(session.scratch_root(spark, purpose))
 
 
 def run_raw_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_to_silver over the ``snapshot_files`` table of ``tables_dir``."""
-    return raw_to_silver(spark, tables.snapshot_files(spark, tables_dir), _lake(spark, "raw-to-silver"))
+    return raw_to_silver(spark, tables.snapshot_files(spark, tables_dir), run_lake(spark, "raw-to-silver"))
 
 
 def run_raw_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_to_bronze(spark, tables.snapshot_files(spark, tables_dir), _lake(spark, "raw-to-bronze"))
+    return raw_to_bronze(spark, tables.snapshot_files(spark, tables_dir), run_lake(spark, "raw-to-bronze"))
 
 
 def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store bronze from ``snapshot_files``, then refine only the stored bronze."""
-    lake = _lake(spark, "bronze-to-silver")
+    lake = run_lake(spark, "bronze-to-silver")
     stored = store_bronze(spark, tables.snapshot_files(spark, tables_dir), lake)
     return bronze_to_silver(spark, lake, stored.keys)
 
@@ -274,7 +275,7 @@ def run_rerun_snapshot_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     files = tables.snapshot_files(spark, tables_dir)
     keys = [(r["process_date"], r["region"]) for r in snapshot_keys_of(files).distinct().collect()]
-    return rerun_snapshot_days(spark, files, _lake(spark, "rerun"), keys=keys, missing="skip")
+    return rerun_snapshot_days(spark, files, run_lake(spark, "rerun"), keys=keys, missing="skip")
 
 
 def run_silver_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,5 +283,5 @@ def run_silver_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.video_history(spark, tables_dir),
         tables.snapshot_files(spark, tables_dir),
-        _lake(spark, "history-merge"),
+        run_lake(spark, "history-merge"),
     )

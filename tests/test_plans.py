@@ -40,7 +40,6 @@ def test_scan_prunes_columns(spark):
 
 def test_top_k_is_limited_before_the_shuffle(spark):
     df = charts.top_videos_by_views(tables.video_history(spark, tables_dir("sf0.01")))
-    df.explain()
     assert "WindowGroupLimit" in plan_of(df)
 
 
