@@ -317,6 +317,31 @@ def chart_turnover(history: DataFrame) -> DataFrame:
     )
 
 
+def channel_momentum(history: DataFrame) -> DataFrame:
+    """Week-over-week chart entries per channel and region, to surface rising channels.
+
+    One row per (region, channel, week) with entries; ``prev_entries`` is the
+    previous week's count (0 when the channel had none) and ``change`` the
+    difference.  Weeks start on Monday; channels are taken per entry as the
+    smallest non-null channel title.
+    """
+    weekly = (
+        channel_entries(history)
+        .withColumn("week_start", F.date_trunc("week", "day").cast("date"))
+        .groupBy("region", "channel_title", "week_start")
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
+    previous = weekly.select(
+        "region", "channel_title", F.date_add("week_start", 7).alias("week_start"),
+        F.col("entries").alias("prev_entries"),
+    )
+    joined = weekly.join(previous, ["region", "channel_title", "week_start"], "left").fillna(0, ["prev_entries"])
+    return joined.select(
+        "region", "channel_title", "week_start", "entries", "prev_entries",
+        (F.col("entries") - F.col("prev_entries")).alias("change"),
+    )
+
+
 # ---------------------------------------------------------------- table runners
 
 
@@ -409,6 +434,10 @@ def run_chart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_turnover(_history(spark, tables_dir))
 
 
+def run_channel_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_momentum(_history(spark, tables_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state what each query returns; the tests compare against them.
@@ -569,3 +598,12 @@ FROM entries t
 LEFT JOIN entries p ON p.region = t.region AND p.video_id = t.video_id AND p.day = t.day - 1
 WHERE EXISTS (SELECT 1 FROM entries c WHERE c.region = t.region AND c.day = t.day - 1)
 GROUP BY t.region, t.process_date"""
+
+CHANNEL_MOMENTUM_SQL = f"""WITH {ENTRIES_CTE},
+weekly AS (
+  SELECT region, channel_title, CAST(date_trunc('week', day) AS DATE) AS week_start, count(*) AS entries
+  FROM entries WHERE channel_title IS NOT NULL GROUP BY ALL)
+SELECT w.region, w.channel_title, w.week_start, w.entries, coalesce(p.entries, 0) AS prev_entries,
+       w.entries - coalesce(p.entries, 0) AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.region = w.region AND p.channel_title = w.channel_title AND p.week_start = w.week_start - INTERVAL 7 DAY"""

@@ -30,6 +30,7 @@ CASES = [
     (charts.video_title_history, charts.VIDEO_TITLE_HISTORY_SQL),
     (charts.title_hashtag_trends, charts.TITLE_HASHTAG_TRENDS_SQL),
     (charts.chart_turnover, charts.CHART_TURNOVER_SQL),
+    (charts.channel_momentum, charts.CHANNEL_MOMENTUM_SQL),
 ]
 
 
