@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -15,8 +16,8 @@ _SPACE = r"\t-\r\x20\x85\xa0  -     　"
 WORDS = re.compile(f"[^{_SPACE}]+")
 PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Pieces whose ids a task remembers at most; it then starts afresh.
-REMEMBERED = 400_000
+#: Pieces whose ids a Python worker remembers, about; beyond that it keeps those of the texts at hand.
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,12 +38,19 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [PIECES.findall(text) for text in texts]
+        used = set(chain.from_iterable(pieces))
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set(chain.from_iterable(pieces)) - self.known.keys())
+            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
+        new = list(used - self.known.keys())
         self.known.update(zip(new, self.encode_each(new)))
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
     def encode_each(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, without remembering them."""
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, which the tasks of a Python worker share with all it remembers."""
+    return Encoder(path)

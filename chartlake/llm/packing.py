@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import session
-from chartlake.llm.encode import Encoder, tokenizer_path
+from chartlake.llm.encode import encoder, tokenizer_path
 from chartlake.llm.words import slices
 
 SEQUENCE = 2048
@@ -53,10 +53,10 @@ def encode_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end
     """The token ids of each document with the end token, cut into pieces that fit into a sequence."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = Encoder(tokenizer), np.array([end], "<u4").tobytes()
+        own, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").fill_null("").to_pylist())):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").fill_null("").to_pylist())):
                 ids += last
                 rows += [(doc, k, at, n, ids[4 * at : 4 * (at + n)]) for k, (at, n) in enumerate(cut(ids, sequence))]
             columns = zip(*rows)

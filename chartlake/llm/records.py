@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import session
-from chartlake.llm.encode import Encoder, tokenizer_path
+from chartlake.llm.encode import encoder, tokenizer_path
 from chartlake.llm.words import slices
 
 END = 2
@@ -73,7 +73,7 @@ def _unpack(payload: bytes, width: int) -> tuple[int | None, bytes]:
 
 def _width(tokenizer: str) -> int:
     """Bytes that hold every id of a tokenizer."""
-    return 2 if Encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+    return 2 if encoder(tokenizer).tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
 
 
 def write_records(docs: DataFrame, root: str, tokenizer: str, end: int = END) -> DataFrame:
@@ -85,12 +85,12 @@ def write_records(docs: DataFrame, root: str, tokenizer: str, end: int = END) ->
     width, data = _width(tokenizer), f"{root}/records"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, files, file = Encoder(tokenizer), FileSystem.from_uri(data), None
+        own, files, file = encoder(tokenizer), FileSystem.from_uri(data), None
         path = f"{files[1]}/{uuid.uuid4().hex}.records"
         offset = start = 0
         for batch in slices(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").fill_null("").to_pylist())):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), own.encode(batch.column("text").fill_null("").to_pylist())):
                 ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end)).astype(f"<u{width}")
                 record = frame((NO_ID if doc is None else doc).to_bytes(8, "little", signed=True) + ids.tobytes())
                 if file is None:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.encode import WORDS, Encoder, tokenizer_path
+from chartlake.llm.encode import WORDS, encoder, tokenizer_path
 from chartlake.llm.words import slices
 
 #: Documents of 2**BLOCK_BITS neighbouring ids make a block, which one task holds in memory.
@@ -69,7 +69,7 @@ def _encode(tokenizer: str):
         """Answer the lists of one bucket: how many ids each word has, and the ids."""
         asked = [_unpacked(data) for data in lists.column("words").to_pylist()]
         distinct = list(set().union(*asked))
-        table = dict(zip(distinct, Encoder(tokenizer).encode_each(distinct)))
+        table = dict(zip(distinct, encoder(tokenizer).encode_each(distinct)))
         answers = [[table[word] for word in words] for words in asked]
         return pa.table(
             {
@@ -85,7 +85,7 @@ def _encode(tokenizer: str):
 
 def _join(tokenizer: str):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        vocabulary = Encoder(tokenizer).tokenizer
+        vocabulary = encoder(tokenizer).tokenizer
         pieces = np.array([vocabulary.id_to_token(i) for i in range(vocabulary.get_vocab_size(with_added_tokens=True))], object)
         ids_of: dict[str, bytes] = {}
         text_of: dict[str, str] = {}
