@@ -14,13 +14,13 @@ from chartlake import schemas
 # A counter is an optional sign and decimal digits, with surrounding white space.
 COUNTER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # ISO-8601 UTC instant: yyyy-MM-ddTHH:mm:ss, optional fraction, final Z.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 # Calendar date text.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A video id: 11 characters of A-Z, a-z, 0-9, - or _.
-VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}$"
+VIDEO_ID_PATTERN = r"^[A-Za-z0-9_-]{11}\z"
 # ISO-8601 duration P[nD]T[nH][nM][nS], or P0D.
-DURATION_PATTERN = r"^P(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?$"
+DURATION_PATTERN = r"^P(?:([0-9]+)D)?T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?\z"
 # A JSON text whose first token opens an object.
 OBJECT_START_PATTERN = r"^\s*\{"
 # Raw file path: {root}/{REGION}/{YYYY-MM-DD}.json
@@ -67,13 +67,20 @@ def calendar_date(text: str | Column) -> Column:
 
 
 def json_object(text: str | Column) -> Column:
-    """Parse text holding one JSON object into a VARIANT; null for anything else.
+    """Parse text holding one complete JSON object into a VARIANT; null for anything else.
 
-    ``try_parse_json`` rejects truncated text, empty text and repeated keys; the
-    pattern rejects documents whose top level is an array or a scalar.
+    ``try_parse_json`` stops at the end of the first value, so text after it would go unseen.  The text is
+    therefore parsed as the first element of an array whose second is the text's own hash: only one complete
+    value leaves the hash in second place.  Of repeated keys the last counts (see ``session.prepare``).
     """
     t = col(text)
-    return F.when(t.rlike(OBJECT_START_PATTERN), F.try_parse_json(t))
+    seal = F.sha2(t, 256)
+    sealed = F.when(t.rlike(OBJECT_START_PATTERN), F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), seal, F.lit('"]'))))
+    whole = F.transform(
+        F.array(sealed),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == seal, F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return F.get(whole, F.lit(0))
 
 
 def variant_text(v: str | Column, path: str) -> Column:

@@ -185,15 +185,6 @@ def bronze_to_silver(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]
     return store_silver(spark, lake, StoredSnapshots(all_keys, empty, None))
 
 
-def snapshot_keys_of(files: DataFrame) -> DataFrame:
-    """Snapshot keys named by the file paths (no JSON parsing)."""
-    parsed = files.select(
-        F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 3).alias("process_date"),
-        F.regexp_extract("file_path", snap.C.SNAPSHOT_PATH_PATTERN, 2).alias("region"),
-    )
-    return parsed
-
-
 def rerun_snapshot_days(
     spark: SparkSession,
     files: DataFrame,
@@ -201,14 +192,12 @@ def rerun_snapshot_days(
     dates: list[str] | None = None,
     regions: list[str] | None = None,
     keys: list[tuple[str, str]] | None = None,
-    missing: str = "error",
 ) -> DataFrame:
     """Rerun refinement for chosen snapshots, replacing only those in bronze and silver.
 
     Either ``dates`` x ``regions`` (regions default to the default region) or an
     explicit list of ``keys``.  Files are selected by path before any JSON is
-    parsed.  A requested key without a readable file is an error naming it,
-    unless ``missing="skip"`` asks to refine whatever of the request exists.
+    parsed.  A requested key without a readable file is an error naming it.
     """
     if keys is None:
         regions = regions or [schemas.DEFAULT_REGION]
@@ -225,8 +214,7 @@ def rerun_snapshot_days(
         .join(key_df, schemas.KEY, "left_semi")
         .drop(*schemas.KEY)
     )
-    required = wanted if missing != "skip" else None
-    stored = _store(spark, selected, lake, strict=False, with_silver=True, required=required)
+    stored = _store(spark, selected, lake, strict=False, with_silver=True, required=wanted)
     return read_silver(spark, lake, stored.keys)
 
 
@@ -269,13 +257,11 @@ def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rerun_snapshot_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rerun refinement for every snapshot key named by a raw file path.
-
-    Keys whose only files are damaged are skipped rather than failing the run.
-    """
+    """Rerun refinement for every snapshot key that has a readable raw file."""
+    lake = run_lake(spark, "rerun")
     files = tables.snapshot_files(spark, tables_dir)
-    keys = [(r["process_date"], r["region"]) for r in snapshot_keys_of(files).distinct().collect()]
-    return rerun_snapshot_days(spark, files, run_lake(spark, "rerun"), keys=keys, missing="skip")
+    readable = snap.parse_snapshot_files(files).where("readable").select(*schemas.KEY).distinct()
+    return rerun_snapshot_days(spark, files, lake, keys=[(r["process_date"], r["region"]) for r in readable.collect()])
 
 
 def run_silver_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

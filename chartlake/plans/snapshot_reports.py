@@ -177,7 +177,7 @@ def snapshot_gap_report(tracked: DataFrame, files: DataFrame, first_date: str, l
     lo, hi = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
     start = F.greatest(lo, F.col("tracked_from"))
     end = F.when(F.col("tracked_until").isNull(), hi).otherwise(F.least(hi, F.col("tracked_until")))
-    expected = tracked.where("active").select("region", F.explode(F.sequence(start, end)).alias("day"))
+    expected = tracked.where("active").select("region", F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"))
     return expected.select(
         "region", F.date_format("day", "yyyy-MM-dd").alias("process_date")
     ).join(present, ["region", "process_date"], "left_anti")

@@ -36,8 +36,9 @@ def builder(master: str | None = None, app_name: str = "chartlake") -> SparkSess
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings results depend on: dates and save times are UTC."""
+    """Pin the settings results depend on: times are UTC, and a JSON object may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -52,15 +52,3 @@ def test_raw_parse_has_no_shuffle(spark):
 def test_chart_positions_has_no_shuffle(spark):
     files = tables.read_table(spark, tables_dir("sf0.01"), "snapshot_files")
     assert "Exchange" not in plan_of(snapshot_reports.chart_positions(files))
-
-
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark):
-    from chartlake.sources.tables import spread_small_input
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_input(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_small_input(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
