@@ -34,8 +34,8 @@ from chartlake.llm.words import slices
 SEQUENCE = 2048
 END = 0
 GROUPS = 24
-#: Documents longer than this share of a sequence are large.
-LARGE = 1 / 4
+#: Documents longer than this share of a sequence are large; the share that needs the fewest sequences is used.
+LARGE = (1 / 4, 1 / 3, 1 / 2)
 #: Documents of one length are ranked in so many parts.
 PARTS = 64
 
@@ -157,10 +157,15 @@ class Plan:
                 self._keep(first + some, many - some, room)
 
 
-def plan(counts: dict[int, int], capacity: int = SEQUENCE, groups: int = GROUPS) -> Plan:
-    """Place ``counts[length]`` documents of each length."""
+def plan(counts: dict[int, int], capacity: int = SEQUENCE) -> Plan:
+    """Place ``counts[length]`` documents of each length in few sequences."""
+    return min((plan_with(counts, capacity, share) for share in LARGE), key=lambda made: made.sequences)
+
+
+def plan_with(counts: dict[int, int], capacity: int, least: float, groups: int = GROUPS) -> Plan:
+    """A plan in which documents longer than the share ``least`` of a sequence are large."""
     out = Plan(counts, capacity)
-    large = sorted((x for x in counts if x > capacity * LARGE), reverse=True)
+    large = sorted((x for x in counts if x > capacity * least), reverse=True)
     share = sum(counts[x] for x in large) / groups
     grouped, seen = defaultdict(list), 0
     for length in large:
