@@ -264,8 +264,12 @@ SPANS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>"
 
 
 def learn(docs: DataFrame) -> Field:
-    """Train the field on at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of their ids."""
-    some = docs.select("text").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
+    """Train the field on at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of their ids.
+
+    The ids are chosen first, so that no task sends the driver texts that it then drops.
+    """
+    ids = [row.doc_id for row in docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()]
+    some = docs.where(F.col("doc_id").isin(ids)).select("doc_id", "text").dropDuplicates(["doc_id"]).orderBy("doc_id")
     return train(*training_data([row.text for row in some.collect() if row.text]))
 
 
