@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 #: White space as the tokenizers' patterns see it.  No token of the files in use reaches from a character that
 #: isn't white space into white space after it, so a text may be cut there and its pieces encoded alone.
-_SPACE = r"\t-\r\x20\x85\xa0  -     　"
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[^{_SPACE}]+")
 PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
