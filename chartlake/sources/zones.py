@@ -154,19 +154,26 @@ def read_landed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 # ----------------------------------------------------- upserts by partition
 
 
-def frozen(df: DataFrame) -> DataFrame:
+def frozen(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and read it back.
 
     Cuts lineage in one job: used where a store is rewritten from its own
     rows, so the result no longer reads the store it replaces.  The folder is
-    new for each call and lives on the cluster's shared checkpoint storage.
+    new for each call and lives on the cluster's shared checkpoint storage.  A
+    caller that names a new ``path`` there can delete it once it is used.
     """
     spark = df.sparkSession
-    path = session.scratch_root(spark, "stage")
+    path = path or session.scratch_root(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def delete_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staged table that this run wrote and no longer needs."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def cached(df: DataFrame) -> DataFrame:
     """Cache a small intermediate that several steps of a job reuse."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

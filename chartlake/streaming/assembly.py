@@ -19,7 +19,8 @@ it can change:
 
 Work per batch grows with the batch and the keys it touches, not with the
 history.  Before a store is rewritten from its own rows, the new rows are
-written as a staged table in the shared checkpoint folder, cutting lineage.
+written as a staged table in the shared checkpoint folder, cutting lineage;
+staged tables are deleted when their batch ends.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake import schemas
+from chartlake import schemas, session
 from chartlake.functions import columns as C
 from chartlake.operators import assemble as A
 from chartlake.plans import collector
@@ -77,6 +78,7 @@ class PageAssembly:
         self.documents = documents
         self.latest_counts_on = latest_counts
         self._held: list[DataFrame] = []
+        self._staged: list[str] = []
         self.pages_root = os.path.join(lake.root, "landed_pages")
         self.summary_root = os.path.join(lake.root, "fetch_summaries")
         self.report_root = os.path.join(lake.root, "raw_report")
@@ -89,9 +91,9 @@ class PageAssembly:
         return df
 
     def _freeze(self, df: DataFrame) -> DataFrame:
-        df = zones.frozen(df)
-        self._held.append(df)
-        return df
+        path = session.scratch_root(self.spark, "stage")
+        self._staged.append(path)
+        return zones.frozen(df, path)
 
     # ------------------------------------------------------------ stores
 
@@ -121,6 +123,9 @@ class PageAssembly:
             for df in self._held:
                 df.unpersist()
             self._held.clear()
+            for path in self._staged:
+                zones.delete_staged(self.spark, path)
+            self._staged.clear()
 
     def _handle(self, batch: DataFrame) -> None:
         spark = self.spark
@@ -193,6 +198,10 @@ class PageAssembly:
                 new_items = self._keep(per_snapshot.select("video_id", "views", "utc_saved_at", *schemas.KEY))
                 affected_videos = affected_videos.union(new_items.select("video_id"))
                 zones.overwrite_partitions(new_items, self.items_root, *schemas.KEY)
+                # the overwrite leaves keys alone whose winning chart has no items
+                filled = {(r["process_date"], r["region"]) for r in new_items.select(*schemas.KEY).distinct().collect()}
+                stale = [k for k in sorted(won - filled) if _exists(spark, zones.key_path(self.items_root, *k))]
+                zones.clear_keys(spark, self.items_root, ITEMS_DDL, stale)
         self._clear(lost)
         if self.latest_counts_on:
             self._refresh_latest(affected_videos)
