@@ -260,10 +260,10 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
 
     tried = verified(by_bucket.applyInArrow(lambda table: _partners(table, threshold), PAIRS))
     tried = tried.groupBy("block", "doc", "line").agg(F.max("matched").alias("matched"), F.collect_set(F.expr("IF(more, bucket, NULL)")).alias("buckets"))
-    tried = frozen(tried)
     open_ = tried.where("NOT matched").select(F.explode("buckets").alias("bucket"), "doc", "line")
     others = by_bucket.cogroup(open_.groupBy("bucket")).applyInArrow(lambda table, unmatched: _partners(table, threshold, unmatched), PAIRS)
-    matched = tried.where("matched").select("block", "doc", "line").union(verified(others).where("matched").select("block", "doc", "line"))
+    # Both uses of ``tried`` name all its columns, so that Spark sees one shuffle in them and makes it once.
+    matched = tried.where("matched AND size(buckets) >= 0").select("block", "doc", "line").union(verified(others).where("matched").select("block", "doc", "line"))
     judged = firsts.withColumn("matched", F.lit(False)).union(matched.withColumn("matched", F.lit(True)))
     return blocks.cogroup(judged.groupBy("block")).applyInArrow(_cut, "doc_id LONG, n_lines LONG, n_removed LONG, text STRING")
 
