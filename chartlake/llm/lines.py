@@ -193,20 +193,27 @@ def _sets(docs: pa.Table, doc: list[int], line: list[int]) -> dict[tuple[int, in
     return {keys[t]: found.word[a : a + n] for t, a, n in zip(found.text.tolist(), found.first.tolist(), found.size.tolist())}
 
 
-def _fetch(docs: pa.Table, pairs: pa.Table) -> pa.Table:
-    """The pairs with the word set of the earlier line."""
-    sets = _sets(docs, pairs.column("other_doc").to_pylist(), pairs.column("other_line").to_pylist())
-    words = [sets[key].tobytes() if key in sets else b"" for key in zip(pairs.column("other_doc").to_pylist(), pairs.column("other_line").to_pylist())]
-    return pairs.select(["bucket", "block", "doc", "line", "more"]).append_column("words", pa.array(words, pa.binary()))
+def _fetch(docs: pa.Table, asked: pa.Table) -> pa.Table:
+    """The word sets of the earlier lines that each block asks for."""
+    keys = list(zip(asked.column("other_doc").to_pylist(), asked.column("other_line").to_pylist()))
+    sets = _sets(docs, [d for d, _ in keys], [k for _, k in keys])
+    words = [sets[key].tobytes() if key in sets else b"" for key in keys]
+    return asked.select(["block", "other_doc", "other_line"]).append_column("words", pa.array(words, pa.binary()))
 
 
 def _verify(threshold: float):
-    def run(docs: pa.Table, pairs: pa.Table) -> pa.Table:
-        """Whether the sets of each pair are similar enough."""
+    def run(docs: pa.Table, rows: pa.Table) -> pa.Table:
+        """Whether the sets of each pair are similar enough; ``rows`` are pairs and, with ``words``, earlier lines."""
+        fetched = rows.filter(rows.column("words").is_valid())
+        others = {
+            (doc, line): np.frombuffer(words, np.uint64)
+            for doc, line, words in zip(*(fetched.column(c).to_pylist() for c in ("other_doc", "other_line", "words")))
+        }
+        pairs = rows.filter(rows.column("words").is_null())
         keys = list(zip(pairs.column("doc").to_pylist(), pairs.column("line").to_pylist()))
         sets, good = _sets(docs, [d for d, _ in keys], [k for _, k in keys]), []
-        for key, words in zip(keys, pairs.column("words").to_pylist()):
-            own, other = sets.get(key, np.zeros(0, np.uint64)), np.frombuffer(words, np.uint64)
+        for key, other in zip(keys, zip(pairs.column("other_doc").to_pylist(), pairs.column("other_line").to_pylist())):
+            own, other = sets.get(key, np.zeros(0, np.uint64)), others[other]
             both = len(np.intersect1d(own, other, assume_unique=True))
             good.append(both >= threshold * (len(own) + len(other) - both) - 1e-9 and both > 0)
         return pairs.select(["bucket", "block", "doc", "line", "more"]).append_column("matched", pa.array(good, pa.bool_()))
@@ -254,9 +261,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> Data
     by_bucket = blocks.cogroup(firsts.groupBy("block")).applyInArrow(_postings(counts, threshold, buckets), "bucket INT, postings BINARY").groupBy("bucket")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        held = "bucket INT, block LONG, doc LONG, line INT, more BOOLEAN"
-        fetched = blocks.cogroup(pairs.groupBy("other_block")).applyInArrow(_fetch, f"{held}, words BINARY")
-        return blocks.cogroup(fetched.groupBy("block")).applyInArrow(_verify(threshold), f"{held}, matched BOOLEAN")
+        # A block asks once for each earlier line, however many of its own lines are compared with it.
+        asked = pairs.select("block", "other_block", "other_doc", "other_line").distinct()
+        fetched = blocks.cogroup(asked.groupBy("other_block")).applyInArrow(_fetch, "block LONG, other_doc LONG, other_line INT, words BINARY")
+        rows = pairs.drop("other_block").unionByName(fetched, allowMissingColumns=True)
+        return blocks.cogroup(rows.groupBy("block")).applyInArrow(_verify(threshold), "bucket INT, block LONG, doc LONG, line INT, more BOOLEAN, matched BOOLEAN")
 
     tried = verified(by_bucket.applyInArrow(lambda table: _partners(table, threshold), PAIRS))
     tried = tried.groupBy("block", "doc", "line").agg(F.max("matched").alias("matched"), F.collect_set(F.expr("IF(more, bucket, NULL)")).alias("buckets"))
