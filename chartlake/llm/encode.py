@@ -1,13 +1,15 @@
-"""Token ids exactly as the ``tokenizers`` library gives them, with each piece of text encoded once per task."""
+"""Token ids exactly as the ``tokenizers`` library gives them, with little work for each piece of text."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: White space as the tokenizers' patterns see it.  No token of the files in use reaches from a character that
@@ -16,8 +18,13 @@ _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[^{_SPACE}]+")
 PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+#: How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 #: Pieces whose ids a Python worker remembers, about; beyond that it keeps those of the texts at hand.
 REMEMBERED = 1_000_000
+#: So many new words are encoded as one text.
+TOGETHER = 512
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,6 +32,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_merges(path: str) -> tiktoken.Encoding | None:
+    """A plain byte-level tokenizer file for the faster ``tiktoken``, which gives the same ids; None for other files."""
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    model, split = saved["model"], saved["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and saved["normalizer"] is None and split.get("type") == "ByteLevel"
+    plain = plain and split.get("use_regex", True) and not split["add_prefix_space"]
+    plain = plain and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    special = {token["content"]: token["id"] for token in saved["added_tokens"]}
+    plain = plain and not any(token[k] for token in saved["added_tokens"] for k in ("lstrip", "rstrip", "single_word", "normalized"))
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if not plain or merged != sorted(set(merged)):  # ids must be in the order of the merges
+        return None
+    # Bytes that print in Latin-1 stand for themselves, the others for the characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*shown}))}
+    ranks = {bytes(map(byte.__getitem__, token)): k for token, k in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Encoder:
     """Encodes whole texts without special tokens of the tokenizer's own, truncation or padding."""
 
@@ -33,11 +60,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.bytes = byte_merges(path)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        #: Whether an id ends a word, for tokenizers that mark the ends of words and drop white space.
+        self.ends = None
+        if suffix:
+            vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+            self.ends = np.isin(np.arange(self.tokenizer.get_vocab_size()), [k for token, k in vocabulary.items() if token.endswith(suffix)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [PIECES.findall(text) for text in texts]
+        if self.bytes:
+            return [self.encode_bytes(text) for text in texts]
+        pieces = [(PIECES if self.ends is None else WORDS).findall(text) for text in texts]
         used = set(chain.from_iterable(pieces))
         if len(self.known) > REMEMBERED:
             self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
@@ -45,9 +81,26 @@ class Encoder:
         self.known.update(zip(new, self.encode_each(new)))
         return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
+    def encode_bytes(self, text: str) -> bytes:
+        try:
+            return self.bytes.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # its split pattern can't take millions of white space characters in a row
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode_each(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, without remembering them."""
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = {}
+        words = [piece for piece in pieces if self.ends is not None and piece.isalpha()]
+        for at in range(0, len(words), TOGETHER):
+            own = words[at : at + TOGETHER]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            if len(cuts) == len(own):  # else letters of one word were split, and each is encoded alone
+                raw = ids.tobytes()
+                found.update(zip(own, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
+        rest = [piece for piece in pieces if piece not in found]
+        found.update(zip(rest, (np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        return [found[piece] for piece in pieces]
 
 
 @lru_cache(maxsize=2)
