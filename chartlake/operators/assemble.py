@@ -7,12 +7,12 @@ follow the page-token chain, and pick one winning fetch per snapshot key
 and rejection happens before the winner is chosen, so a failed retry never
 replaces a good snapshot.
 
-Shuffle plan: exact repeats collapse first, folding copies map-side so that
-even a page landed many times never reaches one task whole; bodies are parsed
-once after the collapse; pages are then shuffled by ``fetch_id`` for the
-per-fetch window, and the per-fetch aggregate reuses that partitioning.  Only
-the small per-fetch summary is shuffled again, by snapshot key, to choose
-winners.
+Shuffle plan: each body is reduced in the scan to the few facts that the
+checks need and a hash, so no check moves page bodies.  Repeats of these slim
+rows fold map-side, then they are shuffled by ``fetch_id`` for the per-fetch
+window, and the per-fetch aggregate reuses that partitioning.  The small
+per-fetch summary is shuffled again, by snapshot key, to choose winners.  Only
+the assembly of charts reads bodies again, for the fetches chosen.
 """
 
 from __future__ import annotations
@@ -44,35 +44,31 @@ def in_scope(
 
 
 def collapse_repeats(responses: DataFrame) -> DataFrame:
-    """Collapse exactly repeated page rows (map-side first, then across tasks)."""
-    return responses.dropDuplicates()
+    """Collapse exactly repeated page rows; a hash stands for the body from here on."""
+    return responses.withColumn("body", F.sha2("body", 256)).dropDuplicates()
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page body once.
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Distinct pages, each with a hash and the facts of its body instead of the body.
 
     Adds ``body_ok`` (a JSON object whose ``items`` is absent or an array),
-    ``items`` (ARRAY<VARIANT>, empty when absent), ``next_token`` (null when
-    absent, empty, or the body is not an object) and ``token`` (the page token
-    sent, empty counted as none).
+    ``n_items``, ``next_token`` (null when absent, empty, or the body is not an
+    object) and ``token`` (the page token sent, empty counted as none).
     """
-    body = C.json_object("body")
-    parsed = pages.select(
-        *[c for c in pages.columns if c != "body"],
-        body.alias("doc"),
-    )
+    parsed = pages.select("*", C.json_object("body").alias("doc"))
     items_any = F.try_variant_get("doc", "$.items", "variant")
     items_arr = C.variant_array("doc", "$.items")
-    return parsed.select(
-        *[c for c in parsed.columns if c != "doc"],
+    facts = parsed.select(
+        *pages.columns,
         (F.col("doc").isNotNull() & (items_any.isNull() | items_arr.isNotNull())).alias("body_ok"),
-        F.coalesce(items_arr, F.array().cast("array<variant>")).alias("items"),
+        F.coalesce(F.size(items_arr), F.lit(0)).alias("n_items"),
         F.nullif(C.variant_text("doc", "$.nextPageToken"), F.lit("")).alias("next_token"),
         F.nullif(F.col("page_token"), F.lit("")).alias("token"),
     )
+    return collapse_repeats(facts)
 
 
-def page_links(parsed: DataFrame) -> DataFrame:
+def page_links(facts: DataFrame) -> DataFrame:
     """Per page: whether it links to the previous page, and whether it is the last."""
     w = Window.partitionBy("fetch_id").orderBy("page_no", "token", "next_token")
     whole = Window.partitionBy("fetch_id")
@@ -80,20 +76,20 @@ def page_links(parsed: DataFrame) -> DataFrame:
     link_ok = F.when(F.col("page_no") == 0, F.col("token").isNull()).otherwise(
         F.coalesce(F.col("token") == prev_next, F.lit(False))
     )
-    return parsed.select(
+    return facts.select(
         "*",
         link_ok.alias("link_ok"),
         (F.col("page_no") == F.max("page_no").over(whole)).alias("is_last"),
     )
 
 
-def fetch_summary(parsed: DataFrame) -> DataFrame:
+def fetch_summary(facts: DataFrame) -> DataFrame:
     """One row per fetch: region, save time, checks, acceptance and first failed check.
 
     Columns: ``fetch_id, region, fetched_at_max, process_date, utc_saved_at,
     pages, n_items, status_ok, body_ok, chain_ok, accepted, reason``.
     """
-    linked = page_links(parsed)
+    linked = page_links(facts)
     agg = linked.groupBy("fetch_id").agg(
         F.min(F.struct("page_no", C.normalize_region("region").alias("r")))["r"].alias("region"),
         F.max("fetched_at").alias("fetched_at_max"),
@@ -106,7 +102,7 @@ def fetch_summary(parsed: DataFrame) -> DataFrame:
         F.bool_and("link_ok").alias("links_ok"),
         F.bool_and(F.col("is_last") | F.col("next_token").isNotNull()).alias("inner_ok"),
         F.bool_and(~F.col("is_last") | F.col("next_token").isNull()).alias("last_ok"),
-        F.sum(F.size("items")).cast("int").alias("n_items"),
+        F.sum("n_items").cast("int").alias("n_items"),
     )
     chain_ok = (
         (F.col("pages") == F.col("n_pages"))
@@ -161,11 +157,17 @@ def winners(summary: DataFrame) -> DataFrame:
     return rank_accepted(summary).where(F.col("rank") == 1).drop("rank", "winner_fetch_id")
 
 
-def winning_pages(parsed: DataFrame, winning: DataFrame) -> DataFrame:
-    """Pages of winning fetches with the snapshot key and each page's item offset."""
+def chart_pages(responses: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Items of each page of the given accepted fetches, with the snapshot key and the page's item offset.
+
+    An accepted fetch has one distinct page for each number, so any of its repeats stands for all.
+    """
     w = Window.partitionBy("fetch_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    pages = parsed.select("fetch_id", "page_no", "items").join(
-        winning.select("fetch_id", *schemas.KEY, "utc_saved_at"), "fetch_id"
+    bodies = in_scope(responses).groupBy("fetch_id", "page_no").agg(F.first("body").alias("body"))
+    chosen = bodies.join(fetches.select("fetch_id", *schemas.KEY, "utc_saved_at"), "fetch_id")
+    items = C.variant_array(C.json_object("body"), "$.items")
+    pages = chosen.select(
+        "fetch_id", "page_no", F.coalesce(items, F.array().cast("array<variant>")).alias("items"), *schemas.KEY, "utc_saved_at"
     )
     return pages.withColumn("item_offset", F.coalesce(F.sum(F.size("items")).over(w), F.lit(0)))
 

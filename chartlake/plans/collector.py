@@ -21,8 +21,8 @@ from chartlake.sources import tables, zones
 
 
 def checked_pages(responses: DataFrame) -> DataFrame:
-    """In-scope pages, repeats collapsed, bodies parsed: the input of every fetch check."""
-    return A.parse_pages(A.collapse_repeats(A.in_scope(responses)))
+    """Distinct in-scope pages with the facts of their bodies: the input of every fetch check."""
+    return A.page_facts(A.in_scope(responses))
 
 
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
@@ -60,18 +60,9 @@ def superseded_fetches(responses: DataFrame) -> DataFrame:
     )
 
 
-def assemble_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Winning fetches and their pages (with item offsets) from checked pages."""
-    summary = A.fetch_summary(pages)
-    winning = A.winners(summary)
-    return winning, A.winning_pages(pages, winning)
-
-
 def responses_to_raw_frame(responses: DataFrame) -> DataFrame:
     """One raw snapshot per (process_date, region): winner, save time, items in order."""
-    pages = checked_pages(responses)
-    _, win_pages = assemble_snapshots(pages)
-    return A.snapshot_items(win_pages)
+    return A.snapshot_items(A.chart_pages(responses, A.winners(fetch_outcomes(responses))))
 
 
 def raw_report(snapshots: DataFrame) -> DataFrame:
@@ -105,18 +96,18 @@ def responses_to_raw(spark: SparkSession, responses: DataFrame, lake: Lake) -> D
 def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -> DataFrame:
     """Whole ingest: landed pages through raw, bronze and silver in one run.
 
-    Pages are parsed once and cached; failed fetches are written to the
+    The checks of all fetches are cached; failed fetches are written to the
     quarantine before winners are chosen.  The winning pages feed the raw
     documents and, exploded with their chart position across pages, bronze
     and silver directly, so no zone is read back except the silver result.
     """
-    pages = checked_pages(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = fetch_outcomes(responses).persist(StorageLevel.MEMORY_AND_DISK)
     win_pages = None
     try:
-        rejected = A.fetch_summary(pages).where(~F.col("accepted"))
+        rejected = outcomes.where(~F.col("accepted"))
         rejected.write.mode("overwrite").parquet(lake.rejected_fetches)
-        winning, win_pages = assemble_snapshots(pages)
-        win_pages = win_pages.persist(StorageLevel.MEMORY_AND_DISK)
+        winning = A.winners(outcomes)
+        win_pages = A.chart_pages(responses, winning).persist(StorageLevel.MEMORY_AND_DISK)
         counts = winning.select(*schemas.KEY, "n_items").collect()
         keys = sorted((r["process_date"], r["region"]) for r in counts)
         empty = sorted((r["process_date"], r["region"]) for r in counts if not r["n_items"])
@@ -137,7 +128,7 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
     finally:
         if win_pages is not None:
             win_pages.unpersist()
-        pages.unpersist()
+        outcomes.unpersist()
     if not keys:
         return spark.createDataFrame([], schemas.SILVER_DDL)
     return read_silver(spark, lake, keys)
@@ -145,8 +136,7 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
 
 def page_chain_audit(responses: DataFrame) -> DataFrame:
     """Per fetch (any chart, any status): pages and whether they form one unbroken token chain."""
-    pages = A.parse_pages(A.collapse_repeats(responses))
-    linked = A.page_links(pages)
+    linked = A.page_links(A.page_facts(responses))
     agg = linked.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("page_no").alias("n_pages"),
@@ -191,20 +181,15 @@ def token_chain_order(spark: SparkSession, responses: DataFrame) -> DataFrame:
     join per step, so the work is spread by ``fetch_id``.
     """
     session.allow_unbounded_recursion(spark)
-    collapsed = A.collapse_repeats(responses)
-    # Rows are distinct after the collapse; two independent hashes over every
-    # column name a row without sorting page bodies.
+    facts = A.page_facts(responses)
+    # Rows are distinct; two independent hashes over every column name a row.
     row_id = F.concat_ws(
         ":",
         F.col("page_no").cast("string"),
-        F.xxhash64(*collapsed.columns).cast("string"),
-        F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in collapsed.columns]), 256),
-    )
-    pages = zones.frozen(
-        A.parse_pages(collapsed.withColumn("row_id", row_id)).select(
-            "fetch_id", "row_id", "page_no", "token", "next_token"
-        )
+        F.xxhash64(*facts.columns).cast("string"),
+        F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in facts.columns]), 256),
     )
+    pages = zones.frozen(facts.select("fetch_id", row_id.alias("row_id"), "page_no", "token", "next_token"))
     starts = (
         pages.where(F.col("token").isNull())
         .withColumn("n_starts", F.count(F.lit(1)).over(Window.partitionBy("fetch_id")))
@@ -236,8 +221,7 @@ def late_landed_pages(responses: DataFrame, hours: float = 24.0) -> DataFrame:
     delay_us = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
     delay = delay_us / F.lit(3_600_000_000.0)
     return (
-        responses.where(delay_us > F.lit(int(hours * 3_600_000_000)))
-        .dropDuplicates()
+        A.collapse_repeats(responses.where(delay_us > F.lit(int(hours * 3_600_000_000))))
         .select("fetch_id", "page_no", "fetched_at", "landed_at", delay.alias("delay_hours"))
     )
 

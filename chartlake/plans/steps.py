@@ -119,9 +119,7 @@ def page_status_check(responses: DataFrame) -> DataFrame:
 def parse_page_body(responses: DataFrame) -> DataFrame:
     """Per distinct in-scope page: body validity, item count and next-page token."""
     pages = collector.checked_pages(responses)
-    return pages.select(
-        "fetch_id", "page_no", "body_ok", F.size("items").cast("int").alias("n_items"), "next_token"
-    )
+    return pages.select("fetch_id", "page_no", "body_ok", "n_items", "next_token")
 
 
 def page_chain(responses: DataFrame) -> DataFrame:
@@ -131,11 +129,8 @@ def page_chain(responses: DataFrame) -> DataFrame:
 
 def concat_page_items(responses: DataFrame) -> DataFrame:
     """Per accepted fetch: its items concatenated in page order (ids shown), duplicates kept."""
-    pages = collector.checked_pages(responses)
-    summary = A.fetch_summary(pages)
-    accepted = summary.where("accepted").select("fetch_id", *schemas.KEY, "utc_saved_at")
-    joined = pages.select("fetch_id", "page_no", "items").join(accepted, "fetch_id")
-    items = A.snapshot_items(joined)
+    accepted = collector.fetch_outcomes(responses).where("accepted")
+    items = A.snapshot_items(A.chart_pages(responses, accepted))
     return items.select(
         "fetch_id",
         F.size("items").cast("int").alias("n_items"),

@@ -179,8 +179,7 @@ class PageAssembly:
         affected_videos = self._videos_of(keys) if self.latest_counts_on else None
         if won:
             days = sorted({d for r in win_rows for d in r["fetch_days"]})
-            pages = collector.checked_pages(self.pages_of(days, winning.select("fetch_id")))
-            win_pages = self._keep(A.winning_pages(pages, winning))
+            win_pages = self._keep(A.chart_pages(self.pages_of(days, winning.select("fetch_id")), winning))
             if self.documents:
                 docs = self._keep(A.build_documents(A.snapshot_items(win_pages)))
                 zones.write_raw_documents(docs, self.lake.raw)
