@@ -27,6 +27,15 @@ REMEMBERED = 1_000_000
 TOGETHER = 512
 
 
+#: Symbols that may end a word.  Tokenizers that mark the ends of words encode letters and symbols apart.
+CLOSING = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+
+
+def words_of(text: str) -> list[str]:
+    """``WORDS`` in a text; ``split`` is faster, but takes four control characters for white space."""
+    return WORDS.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -73,7 +82,7 @@ class Encoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if self.bytes:
             return [self.encode_bytes(text) for text in texts]
-        pieces = [(PIECES if self.ends is None else WORDS).findall(text) for text in texts]
+        pieces = list(map(PIECES.findall if self.ends is None else words_of, texts))
         used = set(chain.from_iterable(pieces))
         if len(self.known) > REMEMBERED:
             self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
@@ -89,8 +98,11 @@ class Encoder:
 
     def encode_each(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, without remembering them."""
-        found = {}
-        words = [piece for piece in pieces if self.ends is not None and piece.isalpha()]
+        if self.ends is None:
+            return self.encode_alone(pieces)
+        found: dict[str, bytes] = {}
+        heads = [piece.rstrip(CLOSING) for piece in pieces]
+        words = list({head for head in heads if head.isalpha()})
         for at in range(0, len(words), TOGETHER):
             own = words[at : at + TOGETHER]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids, "<u4")
@@ -98,9 +110,13 @@ class Encoder:
             if len(cuts) == len(own):  # else letters of one word were split, and each is encoded alone
                 raw = ids.tobytes()
                 found.update(zip(own, (raw[a:b] for a, b in zip([0, *cuts], cuts))))
-        rest = [piece for piece in pieces if piece not in found]
-        found.update(zip(rest, (np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
-        return [found[piece] for piece in pieces]
+        tails = [piece[len(head) :] if head in found else piece for piece, head in zip(pieces, heads)]
+        rest = list(set(tails))
+        ends = dict(zip(rest, self.encode_alone(rest)))
+        return [found.get(head, b"") + ends[tail] for head, tail in zip(heads, tails)]
+
+    def encode_alone(self, pieces: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)

@@ -177,4 +177,5 @@ def written_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     read = read_files(index, root, tokenizer).select(
         "doc_id", "path", "start_in_file", F.expr("CAST(octet_length(ids) / 4 AS LONG)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
-    return read.join(file_starts(index), "path").select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")
+    # One row for each file, of which there are no more than shuffle partitions.
+    return read.join(F.broadcast(file_starts(index)), "path").select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32")

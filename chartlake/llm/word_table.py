@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.encode import WORDS, encoder, tokenizer_path
+from chartlake.llm.encode import encoder, tokenizer_path, words_of
 from chartlake.llm.words import slices
 
 #: Documents of 2**BLOCK_BITS neighbouring ids make a block, which one task holds in memory.
@@ -57,7 +57,7 @@ def _lists(buckets: int):
                     yield told()
                     words = set()
                 block = own
-                words.update(WORDS.findall(text or ""))
+                words.update(words_of(text or ""))
         if words:
             yield told()
 
@@ -97,7 +97,7 @@ def _join(tokenizer: str):
                 ids_of[word], text_of[word] = data[4 * start : 4 * end], " ".join(decoded[start:end])
         out = []
         for batch in slices(docs.to_batches()):
-            texts = [WORDS.findall(text or "") for text in batch.column("text").to_pylist()]
+            texts = [words_of(text or "") for text in batch.column("text").to_pylist()]
             out.append(
                 pa.RecordBatch.from_arrays(
                     [
