@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chartlake.operators import snapshots as snap
-from chartlake.plans import approx, charts, quality, recommend, snapshot_reports
+from chartlake.plans import approx, charts, collector, quality, recommend, snapshot_reports
 from chartlake.sources import tables
 from conftest import tables_dir
 
@@ -20,6 +20,8 @@ HISTORY_QUERIES = [
     recommend.approx_co_chart_similarity, recommend.view_count_forecast,
 ]
 
+PAGE_REPORTS = [collector.fetch_rejections, collector.fetch_outcome_summary, collector.superseded_fetches, collector.page_chain_audit]
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -52,3 +54,14 @@ def test_raw_parse_has_no_shuffle(spark):
 def test_chart_positions_has_no_shuffle(spark):
     files = tables.read_table(spark, tables_dir("sf0.01"), "snapshot_files")
     assert "Exchange" not in plan_of(snapshot_reports.chart_positions(files))
+
+
+@pytest.mark.parametrize("report", PAGE_REPORTS, ids=[q.__name__ for q in PAGE_REPORTS])
+def test_page_reports_shuffle_no_bodies(spark, report):
+    """The body column is read and reduced to facts before the first exchange, never passed on."""
+    plan = plan_of(report(tables.responses(spark, tables_dir("sf0.01"))))
+    above_scan = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line or "Sort" in line]
+    assert above_scan
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    body = next(part for part in scan.split("[", 1)[1].split("]")[0].split(",") if part.startswith("body#"))
+    assert not any(f"{body}," in line or f"{body}]" in line for line in above_scan)
