@@ -21,14 +21,20 @@ from chartlake.llm.words import slices
 
 #: Elements whose text is never shown as prose.
 HIDDEN = "script|style|noscript|template|svg|title|select|textarea|iframe|object|canvas"
-#: Elements that hold what stands around an article, and words in ``class``, ``id`` or ``role`` that say so.
+#: Elements that hold what stands around an article, and names in ``class``, ``id`` or ``role`` that say so: those made
+#: of these words alone, or of these and ``BESIDE``.  ``has-sidebar`` or ``category-social`` say something else.
 AROUND = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 AROUND_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu nav navbar navigation newsletter notice popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+BESIDE = set("area bar bottom box buttons form global icons item items links list posts primary secondary section signup site top".split())
+#: After an article, these hold articles of other people or about other things.
+OTHERS = set("comment comments disqus related replies reply".split())
 MAIN = {"article", "main"}
+#: Elements whose names say how a page is laid out, not what they hold.
+WHOLE = {"html", "body", *MAIN}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: An element of the first kind ends where one of the second begins.
@@ -36,10 +42,12 @@ PARAGRAPH = {"p"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z", re.S)
 SKIP = re.compile(rf"<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Where a block stands: in an article, in neither, in something around an article.
 ARTICLE, OPEN, SURROUNDING = 2, 1, 0
+#: Something around an article in which no article begins.
+CLOSED = -1
 
 #: place, words, link density, words and density of the block before, of the block after, main text or not
 LABELLED = """
@@ -119,6 +127,17 @@ def is_main(tree, features: tuple) -> bool:
     return tree >= 0.5
 
 
+def around_words(attributes: str) -> set[str]:
+    """The words by which an element's names say that it stands around an article."""
+    found: set[str] = set()
+    for value in NAMES.findall(attributes):
+        for name in value.lower().split():
+            words = set(re.findall(r"[a-z]{2,}", name))
+            if words <= AROUND_WORDS | BESIDE:
+                found |= words & AROUND_WORDS
+    return found
+
+
 def blocks(page: str) -> list[tuple[str, int, float, int]]:
     """``(text, words, link density, place)`` of each block with text, in page order."""
     found: list[tuple[str, int, float, int]] = []
@@ -126,12 +145,13 @@ def blocks(page: str) -> list[tuple[str, int, float, int]]:
     linked = 0
     links = 0  # links open
     open_: list[tuple[str, int]] = [("", OPEN)]
+    begun = False  # an article
 
     def close() -> None:
         nonlocal parts, linked
         words = html.unescape("".join(parts)).split()
         if words:
-            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), open_[-1][1]))
+            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), max(SURROUNDING, open_[-1][1])))
         parts, linked = [], 0
 
     def text(piece: str) -> None:
@@ -160,12 +180,14 @@ def blocks(page: str) -> list[tuple[str, int, float, int]]:
             if level:
                 del open_[level:]
         else:
-            named = {word for value in NAMES.findall(tag[3]) for word in re.split(r"[^a-z]+", value.lower())}
+            named = set() if name in WHOLE else around_words(tag[3])
             place = open_[-1][1]
-            if name in AROUND or named & AROUND_WORDS or (name == "header" and place == OPEN):
+            if name in MAIN and place != CLOSED:
+                place, begun = ARTICLE, True
+            elif place == CLOSED or (name in AROUND and name != "form") or (begun and named & OTHERS):
+                place = CLOSED
+            elif name in AROUND or named or (name == "header" and place == OPEN):
                 place = SURROUNDING
-            elif name in MAIN and place == OPEN:
-                place = ARTICLE
             open_.append((name, place))
     text(page[at:])
     close()
