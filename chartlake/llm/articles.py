@@ -49,7 +49,8 @@ ARTICLE, OPEN, SURROUNDING = 2, 1, 0
 #: Something around an article in which no article begins.
 CLOSED = -1
 
-#: place, words, link density, words and density of the block before, of the block after, main text or not
+#: place, words, link density, words and density of the block before, of the block after, main text or not.
+#: Outside an article too, short blocks are headings, list items, dialogue or last paragraphs, unless they are links.
 LABELLED = """
 2  12 0.0   0 0.0  90 0.0 1
 2  90 0.0  12 0.0  45 0.0 1
@@ -80,12 +81,22 @@ LABELLED = """
 1   2 0.0  50 0.0  45 0.0 1
 1  24 0.1  60 0.0   4 0.0 1
 1  18 0.0  40 0.0  33 0.0 1
-1   4 0.0   2 1.0   3 1.0 0
+1   4 0.0   2 1.0   3 1.0 1
 1   3 1.0   2 1.0   4 1.0 0
 1  20 0.9   5 1.0   6 1.0 0
 1  14 0.8  30 0.0   2 1.0 0
-1   5 0.0   3 1.0   2 0.0 0
-1   6 0.0   4 0.0   0 0.0 0
+1   5 0.0   3 1.0   2 0.0 1
+1   6 0.0   4 0.0   0 0.0 1
+1   1 0.0   0 0.0  30 0.0 1
+1   3 0.0  60 0.0  12 0.0 1
+1   2 0.0   3 0.0   4 0.0 1
+1   4 0.0   2 0.0   1 0.0 1
+1   7 0.0   5 0.0   6 0.0 1
+1   3 0.0   7 0.0  25 0.0 1
+1   9 0.3  14 0.0   8 0.0 1
+1   5 0.4   6 0.0   3 0.0 1
+1   9 0.0  40 0.0   0 0.0 1
+1   2 0.0  11 0.0   1 1.0 1
 1   2 1.0  40 0.0  50 0.0 0
 """
 
