@@ -41,7 +41,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 PARAGRAPH = {"p"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z", re.S)
-SKIP = re.compile(rf"<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A comment, or a hidden element with what it holds: nothing if it closes itself.
+SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))", re.S | re.I)
 NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Where a block stands: in an article, in neither, in something around an article.
@@ -171,7 +172,7 @@ def blocks(page: str) -> list[tuple[str, int, float, int]]:
         if links:
             linked += len(html.unescape(piece).split())
 
-    at, page = 0, SKIP.sub(" ", page)
+    at, page = 0, SKIP.sub(lambda found: " " if found[1] else "", page)
     for tag in TAG.finditer(page):
         if tag.start() > at:
             text(page[at : tag.start()])
