@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product: a robust-pruned graph per shard, searched by beam.
 
-Vectors are dealt into shards of bounded size.  For each shard a directed graph is built: a greedy search for every
+Vectors of about the same length are dealt into shards of bounded size.  For each shard a directed graph is built: a greedy search for every
 vector proposes neighbours, and pruning with relaxed distances keeps few but diverse edges.  Each query is then
 searched in every shard by beam search, and the best of all shards are merged.
 
 A further coordinate gives all vectors of a shard the same length, so that the largest inner product with a query is
-also the smallest distance.  Equal vectors are one point of the graph, with the smallest of their ids.
+also the smallest distance.  Next to much longer vectors it would hide how the others differ, so these have their own
+shards.  Equal vectors are one point of the graph, with the smallest of their ids.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ BATCH = 250
 
 USABLE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < DOUBLE('Infinity')) AND exists(embedding, x -> x != 0)"
 
+#: Vectors of one band differ in length by a factor of at most 4; those of length 1 are in the middle of theirs.
+LARGEST = "array_max(transform(embedding, x -> abs(x)))"
+BAND = "CAST(round((log2(largest) + log2(aggregate(embedding, 0D, (sum, x) -> sum + (x / largest) * (x / largest))) / 2) / 2) AS INT)"
+
 
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
     """The ``beam`` points found closest to each query by inner product, closest first; -1 where there are fewer.
@@ -108,26 +113,33 @@ def build(points: np.ndarray, seed: int = 1) -> np.ndarray:
     return edges
 
 
+def scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The vectors, or each of them (``axis`` 1), with 1 as the largest component, so that squares stay in range."""
+    return vectors / np.abs(vectors).max(axis=axis, keepdims=True)
+
+
 def levelled(vectors: np.ndarray) -> np.ndarray:
     """The vectors with one more coordinate that makes them equally long; the first is the one nearest their mean."""
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    vectors = scaled(vectors)
+    squares = (vectors**2).sum(axis=1)
     return np.concatenate([vectors, np.sqrt(np.maximum(0, squares.max() - squares))[:, None]], axis=1).astype(np.float32)
 
 
-GRAPH = "dims INT, shard INT, vectors BINARY, edges BINARY, ids ARRAY<ARRAY<LONG>>"
+GRAPH = "dims INT, band INT, shard INT, vectors BINARY, edges BINARY, ids ARRAY<ARRAY<LONG>>"
 
 
 def _graph(table: pa.Table) -> pa.Table:
     dims = table.column("dims")[0].as_py()
     vectors = np.array(table.column("embedding").combine_chunks().flatten(), np.float64).reshape(-1, dims)
-    centre = vectors.mean(axis=0)
-    first = int(((vectors - centre) ** 2).sum(axis=1).argmin())
+    own = scaled(vectors)
+    first = int(((own - own.mean(axis=0)) ** 2).sum(axis=1).argmin())
     order = np.r_[first, np.delete(np.arange(len(vectors)), first)]
     vectors = vectors[order]
     edges = build(levelled(vectors))
     return pa.table(
         {
             "dims": pa.array([dims], pa.int32()),
+            "band": pa.array([table.column("band")[0].as_py()], pa.int32()),
             "shard": pa.array([table.column("shard")[0].as_py()], pa.int32()),
             "vectors": pa.array([vectors.tobytes()], pa.binary()),
             "edges": pa.array([edges.astype("<i4").tobytes()], pa.binary()),
@@ -146,7 +158,7 @@ def _search(k: int):
             ids = graph.column("ids")[0].as_py()
             asked = np.array(queries.column("embedding").combine_chunks().flatten(), np.float64).reshape(-1, dims)
             points = levelled(vectors)
-            level = np.concatenate([asked, np.zeros((len(asked), 1))], axis=1).astype(np.float32)
+            level = np.concatenate([scaled(asked, 1), np.zeros((len(asked), 1))], axis=1).astype(np.float32)
             for at in range(0, len(asked), BATCH):
                 for row, found in enumerate(beam_search(points, edges, level[at : at + BATCH], max(BEAM, 2 * k)), at):
                     own, query = queries.column("query_id")[row].as_py(), asked[row]
@@ -176,19 +188,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFra
         .groupBy("embedding")
         .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         .withColumn("dims", F.size("embedding"))
+        .withColumn("largest", F.expr(LARGEST))
+        .withColumn("band", F.expr(BAND))
+        .drop("largest")
     )
     points = frozen(points)
-    shards = max(1, -(-points.count() // SHARD))
-    dealt = points.withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int"))
-    graphs = frozen(dealt.groupBy("dims", "shard").applyInArrow(_graph, GRAPH))
+    bands = frozen(points.groupBy("dims", "band").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards")))
+    dealt = points.join(F.broadcast(bands), ["dims", "band"]).withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), "shards").cast("int")).drop("shards")
+    graphs = frozen(dealt.groupBy("dims", "band", "shard").applyInArrow(_graph, GRAPH))
 
     asked = queries.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(USABLE)
     asked = asked.select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<double>").alias("embedding")).dropDuplicates(["query_id"])
     asked = frozen(asked.withColumn("dims", F.size("embedding")))
     parts = max(1, -(-asked.count() // QUERIES))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+    asked = asked.join(F.broadcast(bands), "dims").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).drop("shards")
     graphs = graphs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    key = ("dims", "shard", "part")
+    key = ("dims", "band", "shard", "part")
     found = graphs.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(_search(k), "query_id LONG, vec_id LONG, score DOUBLE")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
