@@ -2,7 +2,7 @@
 
 The field tags the tokens of each line as outside, beginning or inside of a secret.  It looks at the shape of a
 token and of its neighbours (length, character classes, how often they change), at the words before and after it,
-and at how much of the file is digits and symbols.  It is trained at the start of a scan: made-up secrets in
+at which mark it is and whether white space parts it from its neighbours, and at how much of the file is digits and symbols.  It is trained at the start of a scan: made-up secrets in
 usual and unusual forms are put into lines of a bounded sample of the documents to scan.
 """
 
@@ -35,8 +35,9 @@ EPOCHS = 80
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 SHAPES, BUCKETS = 576, 4096
-#: Sizes of the weight tables: shape of the token, the one before, the one after; two words before, one after; file.
-TABLES = (SHAPES, SHAPES, SHAPES, BUCKETS, BUCKETS, BUCKETS, 8)
+#: Sizes of the weight tables: shape of the token, the one before, the one after; two words before, one after; file; mark and white space; shape
+#: of all that stands between white space.
+TABLES = (SHAPES, SHAPES, SHAPES, BUCKETS, BUCKETS, BUCKETS, 8, 512, SHAPES)
 
 _LOWER, _UPPER, _DIGIT, _JOINT, _FOREIGN, _MARK = 1, 2, 3, 4, 5, 6
 CLASS = np.full(256, _MARK, np.int8)
@@ -49,13 +50,13 @@ FOLD[ord("A") : ord("Z") + 1] += 32
 
 
 class Tokens:
-    """Tokens of a column of texts: runs of letters, digits and ``_+/-``, or of other marks; chains are lines."""
+    """Tokens of a column of texts: runs of letters, digits and ``_+/-``, or of one other mark; chains are lines."""
 
     def __init__(self, column: pa.Array):
         texts = Words(column)
         self.data, self.offsets = texts.data, texts.offsets
         kind = CLASS[self.data]
-        group = np.where(kind == _MARK, 2, (kind > 0).astype(np.int8))
+        group = np.where(kind == _MARK, self.data.astype(np.int16) + 2, kind > 0)
         cut = np.zeros(len(kind) + 1, bool)
         cut[self.offsets] = True
         before, after = np.concatenate([[0], group]), np.concatenate([group, [0]])
@@ -69,17 +70,20 @@ class Tokens:
         self.features = self._features(kind)
 
     def _features(self, kind: np.ndarray) -> np.ndarray:
-        def total(flags: np.ndarray) -> np.ndarray:
-            sums = np.concatenate([[0], np.cumsum(flags)])
-            return sums[self.end] - sums[self.start]
-
-        size = self.end - self.start
+        many = len(self.start)
         change = np.concatenate([[False], kind[1:] != kind[:-1]])
-        changes = total(change) - change[self.start] if len(size) else size
-        shape = np.searchsorted([4, 8, 16, 24, 40], size, "right")
-        for flag in (_LOWER, _UPPER, _DIGIT, _FOREIGN, _MARK):
-            shape = 2 * shape + (total(kind == flag) > 0)
-        shape = 3 * shape + np.where(changes == 0, 0, np.where(4 * changes < size, 1, 2))
+        sums = {flag: np.concatenate([[0], np.cumsum(kind == flag)]) for flag in (_LOWER, _UPPER, _DIGIT, _FOREIGN, _MARK)}
+        turns = np.concatenate([[0], np.cumsum(change)])
+
+        def shapes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            size = end - start
+            changes = turns[end] - turns[start] - change[start] if len(size) else size
+            shape = np.searchsorted([4, 8, 16, 24, 40], size, "right")
+            for sum_ in sums.values():
+                shape = 2 * shape + (sum_[end] > sum_[start])
+            return 3 * shape + np.where(changes == 0, 0, np.where(4 * changes < size, 1, 2))
+
+        shape = shapes(self.start, self.end)
         folded = FOLD[self.data].astype(np.uint64) + np.uint64(1)
         word = (segment_hashes(folded, self.start, self.end - 1, BYTE_BASE) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
 
@@ -93,7 +97,14 @@ class Tokens:
         marks = np.concatenate([[0], np.cumsum((kind == _DIGIT) | (kind == _MARK))])
         share = (marks[self.offsets[1:]] - marks[self.offsets[:-1]]) / np.maximum(1, np.diff(self.offsets))
         file = np.searchsorted([0.01, 0.03, 0.06, 0.1, 0.2, 0.3, 0.5], share, "right")[self.text]
-        return np.stack([shape, beside(shape, -1), beside(shape, 1), beside(word, -1), beside(word, -2), beside(word, 1), file])
+        joined = beside(self.end, -1) == self.start
+        joined[self.first] = False
+        parts = np.flatnonzero(~joined)
+        last = np.append(parts[1:], many)[: len(parts)] - 1
+        whole = np.repeat(shapes(self.start[parts], self.end[last]), last - parts + 1)
+        mark = np.where(kind[self.start] == _MARK, self.data[self.start], 0).astype(np.int64) if many else self.start
+        mark = 4 * mark + 2 * joined + np.append(joined[1:], False)[:many]
+        return np.stack([shape, beside(shape, -1), beside(shape, 1), beside(word, -1), beside(word, -2), beside(word, 1), file, mark, whole])
 
 
 @dataclass
@@ -189,16 +200,38 @@ def train(tokens: Tokens, tags: np.ndarray, epochs: int = EPOCHS, rate: float =
     return field
 
 
-def _made_up(random: np.random.Generator) -> tuple[str, str, str]:
-    """What stands before a made-up secret, the secret, and what stands after it."""
-    letters = np.array(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
+LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+
+
+def _of_several_tokens(random: np.random.Generator) -> str:
+    """A made-up password with marks, dotted token, padded base64 or pair of an id and a key."""
+
+    def some(alphabet: str, least: int, most: int) -> str:
+        return "".join(random.choice(list(alphabet), random.integers(least, most + 1)))
+
+    form = random.integers(4)
+    if form == 0:
+        password = list(some(LETTERS + "!$@#%^&*?" * 2, 9, 24))
+        for mark, at in zip(random.choice(list("!$@#%^&*?"), 2), random.choice(np.arange(1, len(password)), 2, replace=False)):
+            password[at] = mark
+        return "".join(password)
+    if form == 1:
+        return ".".join(some(LETTERS + "_-", 12, 60) for _ in range(random.integers(2, 4)))
+    if form == 2:
+        return some(LETTERS + "+/", 20, 64) + random.choice(["=", "=="])
+    return some(LETTERS[:26] + LETTERS[-10:], 6, 20) + ":" + some(LETTERS, 16, 40)
+
+
+def _made_up(random: np.random.Generator, several: float = 0.5) -> tuple[str, str, str]:
+    """What stands before a made-up secret, the secret, and what stands after it; ``several``: share of several tokens."""
+    letters = np.array(list(LETTERS))
     alphabet = letters if random.random() < 0.6 else letters[-36:] if random.random() < 0.5 else np.array(list("0123456789abcdef"))
     secret = "".join(random.choice(alphabet, random.integers(16, 65)))
     if not any(c.isdigit() for c in secret):
         secret += "7"
     prefix = random.choice(["", "", "", "ghp_", "sk-", "xoxb-", "AKIA"])
     before, after = [("", ""), ('"', '"'), ("Bearer ", ""), ("key: ", ""), ("password=", ""), ('token = "', '"'), ("credentials ", ""), ("secret: '", "'")][random.integers(8)]
-    return before, prefix + secret, after
+    return before, _of_several_tokens(random) if random.random() < several else prefix + secret, after
 
 
 def training_data(texts: list[str], seed: int = 7) -> tuple[Tokens, np.ndarray]:
@@ -240,7 +273,7 @@ def pattern_spans(text: str) -> list[tuple[int, str, int]]:
 
 
 def find_spans(field: Field, column: pa.Array) -> list[list[tuple[int, str, int]]]:
-    """Spans of every text in code points: all pattern matches, and learned ones that touch none of them."""
+    """Spans of every text in code points: all pattern matches, and learned ones that reach beyond them."""
     texts = column.fill_null("").to_pylist()
     out = [pattern_spans(text) for text in texts]
     tokens = Tokens(column)
@@ -253,7 +286,7 @@ def find_spans(field: Field, column: pa.Array) -> list[list[tuple[int, str, int]
         text = tokens.text[begin]
         base = points[tokens.offsets[text]]
         for row, start, end in zip(text.tolist(), (points[tokens.start[begin]] - base).tolist(), (points[tokens.end[last]] - base).tolist()):
-            if all(end <= a or b <= start for a, kind, b in out[row] if kind != LEARNED):
+            if not any(a <= start and end <= b for a, _, b in out[row]):
                 out[row].append((start, LEARNED, end))
         for row in set(text.tolist()):
             out[row].sort(key=lambda span: span[0])
