@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ LEARNED = "learned"
 
 SAMPLE_DOCUMENTS = 300
 TRAINING_LINES = 1500
-LONGEST_TRAINING_LINE = 60
+#: Few lines are used again, each time with other secrets, until there are so many.
+FEWEST_TRAINING_LINES = 300
+#: Lines are cut into training lines of up to 60 words, and words of more than 60 characters count as several.
+TRAINING_LINE = re.compile(r"(?:\S{1,60}\s*){1,60}")
 EPOCHS = 80
 
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -235,16 +239,19 @@ def _made_up(random: np.random.Generator, several: float = 0.5) -> tuple[str, st
 
 
 def training_data(texts: list[str], seed: int = 7) -> tuple[Tokens, np.ndarray]:
-    """Tagged lines: lines of the texts as they are, and half of them with a made-up secret in them.
+    """Tagged lines: pieces of the texts' lines as they are, and half of them with a made-up secret in them.
 
-    Lines in which a pattern already finds a secret are left out, as their other parts are of unknown kind.
+    Pieces in which a pattern already finds a secret are left out, as their other parts are of unknown kind.
     """
     random = np.random.default_rng(seed)
-    lines = [line for text in texts for line in text.split("\n") if line.strip() and len(line.split()) <= LONGEST_TRAINING_LINE]
-    lines = [line for line in lines if not pattern_spans(line)][:TRAINING_LINES] or ["no text to learn from"]
+    pieces = [piece for text in texts for line in text.split("\n") for piece in TRAINING_LINE.findall(line)]
+    mixed = (pieces[k] for k in random.permutation(len(pieces)))
+    lines = list(islice((piece for piece in mixed if not pattern_spans(piece)), TRAINING_LINES)) or ["no text to learn from"]
     rows, places = [], []
-    for k, line in enumerate(lines):
-        if k % 2:
+    for k in range(max(len(lines), FEWEST_TRAINING_LINES)):
+        again, at = divmod(k, len(lines))
+        line = lines[at]
+        if (again + at) % 2:
             words = line.split(" ")
             at = int(random.integers(len(words) + 1))
             before, secret, after = _made_up(random)
