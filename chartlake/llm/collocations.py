@@ -81,13 +81,20 @@ def chunks(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     return words, begin, last, ends
 
 
-def _distinct(chunks: pa.Table, keys: list[str]) -> pa.Table:
-    return chunks.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+def _distinct(table: pa.Table, text: str) -> pa.Table:
+    """Rows that are equal but for ``n`` as one row with the sum of ``n``; ``text`` names the column with long texts."""
+    code = np.zeros(table.num_rows, np.int64)
+    for name in (text, *(c for c in table.column_names if c not in (text, "n"))):
+        column = table.column(name).combine_chunks().dictionary_encode()
+        code = code * max(1, len(column.dictionary)) + column.indices.to_numpy()
+    _, first, which = np.unique(code, return_index=True, return_inverse=True)
+    n = np.bincount(which, table.column("n").to_numpy(), len(first)).astype(np.int64)
+    return table.drop_columns("n").take(pa.array(first)).append_column("n", pa.array(n))
 
 
 def _parse(blocks: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=4 << 20):
+        for batch in slices(batches):
             words, begin, last, ends = chunks(folded(batch.column("text")))
             if not len(begin):
                 continue
@@ -100,22 +107,21 @@ def _parse(blocks: int):
                     "n": np.ones(len(begin), np.int64),
                 }
             )
-            yield from _distinct(table, ["block", "lang", "ends", "chunk"]).to_batches()
+            yield from _distinct(table, "chunk").to_batches()
 
     return run
 
 
-class Dictionary:
-    """Distinct chunks of one block with their parse frequencies, and the phrases that begin in them."""
+class Chunks:
+    """Distinct chunks with their parse frequencies, and the phrases that begin in them."""
 
-    def __init__(self, rows: pa.Table):
-        rows = _distinct(rows.select(["lang", "ends", "chunk", "n"]), ["lang", "ends", "chunk"])
-        self.langs = rows.column("lang").combine_chunks()
-        self.words = words = Words(rows.column("chunk").combine_chunks())
+    def __init__(self, rows: pa.RecordBatch):
+        self.langs = rows.column("lang")
+        self.words = words = Words(rows.column("chunk"))
         self.times = rows.column("n").to_numpy()[words.text]
         salt = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in self.langs.unique().to_pylist()}
         self.salt = np.array([salt[lang] for lang in self.langs.to_pylist()], np.uint64)[words.text]
-        own = words.count - np.where(rows.column("ends").to_numpy(), 0, OVERLAP)
+        own = words.count - np.where(rows.column("ends").to_numpy(zero_copy_only=False), 0, OVERLAP)
         self.counted = np.arange(len(words.text)) < (words.first + own)[words.text]
         self.line = np.concatenate([[0], np.cumsum(words.data == NEW_LINE)])[words.start]
 
@@ -129,29 +135,36 @@ class Dictionary:
         return mix(segment_hashes(self.words.hash, first, first + size - 1, WORD_BASE) ^ self.salt[first])
 
 
-def _split(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The group of each hash, and the 32 bits that tell hashes of one group apart."""
-    return (keys % np.uint64(groups)).astype(np.int64), (keys >> np.uint64(32)).astype(np.uint32)
+def _dictionary(block: pa.Table) -> Iterator[Chunks]:
+    """The distinct chunks of a block, some at a time."""
+    rows = _distinct(block.select(["lang", "ends", "chunk", "n"]), "chunk").combine_chunks()
+    return map(Chunks, slices(rows.to_batches(), "chunk"))
+
+
+def _grouped(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Each hash as its group and the 32 bits that tell hashes of one group apart."""
+    return (keys % np.uint64(groups) << np.uint64(32) | keys >> np.uint64(32)).astype(np.int64)
 
 
 def _hashes(groups: int, least: int):
     def run(rows: pa.Table) -> pa.Table:
         """Hashes of words and word pairs with their counts, as one sorted list for each group.
 
-        Those that only another chunk counts are listed too, since phrases that begin before them reach into them.
+        Those that only another chunk counts are listed as well, since phrases that begin before them reach into them.
         """
-        found = Dictionary(rows)
-        firsts = [found.phrases(1), found.phrases(2)]
-        group, low = _split(np.concatenate([found.keys(first, k + 1) for k, first in enumerate(firsts)]), groups)
-        joined = group << 32 | low
-        order = np.argsort(joined)
-        joined = joined[order]
-        new = np.flatnonzero(np.concatenate([[True], joined[1:] != joined[:-1]])) if len(joined) else order
-        times = np.add.reduceat((found.times * found.counted)[np.concatenate(firsts)][order], new) if len(new) else new
-        joined, times = joined[new], np.minimum(times, least).astype("<u4")
-        present, at = np.unique(joined >> 32, return_index=True)
-        bounds = list(zip(at.tolist(), [*at[1:].tolist(), len(joined)]))
-        low = (joined & 0xFFFFFFFF).astype("<u4")
+        found = [np.zeros(0, np.int64)]
+        for own in _dictionary(rows):
+            times = np.where(own.counted, np.minimum(own.times, least), 1)
+            for size in (1, 2):
+                first = own.phrases(size)
+                found.append(np.repeat(_grouped(own.keys(first, size), groups), times[first]))
+        keys = np.sort(np.concatenate(found))
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        times = np.minimum(np.diff(new, append=len(keys)), least).astype("<u4")
+        keys = keys[new]
+        present, at = np.unique(keys >> 32, return_index=True)
+        bounds = list(zip(at.tolist(), [*at[1:].tolist(), len(keys)]))
+        low = keys.astype("<u4")
         return pa.table(
             {
                 "part": pa.array(present, pa.int32()),
@@ -171,45 +184,51 @@ def _frequent(least: int):
         low = np.concatenate(own)
         times = np.concatenate([np.frombuffer(t, "<u4") for t in lists.column("times").to_pylist()]).astype(np.int64)
         order = np.argsort(low, kind="stable")
-        new = np.flatnonzero(np.concatenate([[True], low[order][1:] != low[order][:-1]]))
-        enough = low[order][new][np.add.reduceat(times[order], new) >= least]
-        kept = [mine[np.isin(mine, enough)].tobytes() for mine in own]
+        new = np.flatnonzero(np.diff(low[order].astype(np.int64), prepend=-1))
+        enough = np.zeros(len(low), bool)
+        enough[order] = np.repeat(np.add.reduceat(times[order], new) >= least, np.diff(new, append=len(low)))
+        ends = np.cumsum([len(mine) for mine in own])
+        kept = [mine[enough[end - len(mine) : end]].tobytes() for mine, end in zip(own, ends.tolist())]
         return lists.select(["part", "block"]).append_column("low", pa.array(kept, pa.binary()))
 
     return run
 
 
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are in the sorted array ``known``; a table of their last bits spares most of them the search."""
+    mask = (1 << 22) - 1
+    marked = np.zeros(mask + 1, bool)
+    marked[known & mask] = True
+    hit = np.flatnonzero(marked[keys & mask])
+    found = np.zeros(len(keys), bool)
+    if len(hit):
+        found[hit] = known[np.minimum(np.searchsorted(known, keys[hit]), len(known) - 1)] == keys[hit]
+    return found
+
+
 def _phrases(groups: int):
     def run(rows: pa.Table, frequent: pa.Table) -> pa.Table:
         """Texts of the phrases that may be frequent, with their counts in this block; the empty phrase counts all words."""
-        if not rows.num_rows:
-            return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        found = Dictionary(rows)
         parts = [np.int64(part) << 32 | np.frombuffer(low, "<u4").astype(np.int64) for part, low in zip(frequent.column("part").to_pylist(), frequent.column("low").to_pylist())]
         known = np.sort(np.concatenate([np.zeros(0, np.int64), *parts]))
-
-        def among(size: int) -> np.ndarray:
-            first = found.phrases(size)
-            group, low = _split(found.keys(first, size), groups)
-            hit = np.zeros(len(found.line) + LONGEST, bool)
-            hit[first[np.isin(group << 32 | low, known)]] = True
-            return hit
-
-        word, pair = among(1), among(2)
-        out = []
-        counted, text = np.flatnonzero(found.counted), found.words.text
-        sums = np.bincount(text[counted], found.times[counted], len(found.langs)).astype(np.int64)
-        out.append(pa.table({"lang": found.langs, "phrase": pa.array([""] * len(found.langs), pa.large_string()), "n": sums}))
-        for size in range(1, LONGEST + 1):
-            first = found.phrases(size)
-            good = found.counted[first] & word[first]
-            for k in range(size - 1):
-                good &= pair[first + k]
-            first = first[good]
-            phrase = _cut_out(found.words.data, found.words.start[first], found.words.end[first + size - 1])
-            out.append(pa.table({"lang": found.langs.take(pa.array(text[first])), "phrase": phrase, "n": found.times[first]}))
-        table = _distinct(pa.concat_tables(out), ["lang", "phrase"])
-        return table.cast(pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}))
+        schema = pa.schema({"lang": pa.string(), "phrase": pa.large_string(), "n": pa.int64()})
+        out = [schema.empty_table()]
+        for own in _dictionary(rows) if rows.num_rows else ():
+            words, common = own.words, {}
+            for size in (1, 2):
+                first = own.phrases(size)
+                common[size] = np.zeros(len(own.line) + LONGEST, bool)
+                common[size][first[_among(_grouped(own.keys(first, size), groups), known)]] = True
+            n = words.per_text(own.times * own.counted)
+            out.append(pa.table([own.langs, pa.array([""] * len(n), pa.large_string()), n], schema=schema))
+            for size in range(1, LONGEST + 1):
+                first = own.phrases(size)
+                first = first[own.counted[first] & common[1][first]]
+                for k in range(size - 1):
+                    first = first[common[2][first + k]]
+                phrase = _cut_out(words.data, words.start[first], words.end[first + size - 1])
+                out.append(pa.table([own.langs.take(pa.array(words.text[first])), phrase, own.times[first]], schema=schema))
+        return _distinct(pa.concat_tables(out), "phrase").cast(pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}))
 
     return run
 
