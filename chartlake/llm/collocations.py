@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.words import SPACE, WORD_BASE, Words, mix, segment_hashes, slices
+from chartlake.sources.zones import frozen
 
 LONGEST = 5
 OVERLAP = LONGEST - 1
 #: Mean number of words from one cut to the next.
 PERIOD = 64
-#: Blocks and groups of hashes for each shuffle partition.
-SPREAD = 4
+#: Blocks of chunks for each shuffle partition.
+SPREAD = 2
 
 NEW_LINE = 10
 #: Upper-case A-Z becomes lower-case, and what ends a piece of text a new line.
@@ -240,11 +241,12 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     a phrase is a run of words of one piece, and runs that overlap all count.  The empty phrase has the number of all words.
 
     A null text has no words and a null ``lang`` counts as ``und``.  Repeated rows count each time, other columns are
-    ignored, and an empty table gives an empty result.  There are four blocks of chunks for each shuffle partition.
+    ignored, and an empty table gives an empty result.  There are two blocks of chunks and one group of hashes
+    for each shuffle partition.
     """
-    groups = SPREAD * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    parsed = texts.mapInArrow(_parse(groups), "block INT, lang STRING, ends BOOLEAN, chunk STRING, n LONG").groupBy("block")
+    parsed = texts.mapInArrow(_parse(SPREAD * groups), "block INT, lang STRING, ends BOOLEAN, chunk STRING, n LONG").groupBy("block")
     hashes = parsed.applyInArrow(_hashes(groups, least), "part INT, block INT, low BINARY, times BINARY")
     frequent = hashes.groupBy("part").applyInArrow(_frequent(least), "part INT, block INT, low BINARY")
     counts = parsed.cogroup(frequent.groupBy("block")).applyInArrow(_phrases(groups), "lang STRING, phrase STRING, n LONG")
@@ -260,7 +262,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     counts, the earliest of several.  A phrase that never stands outside a longer one is left out.  Ties in the score go
     to the larger count, then to the smaller phrase in byte order.  See ``phrase_counts`` for nulls and odd rows.
     """
-    counts = phrase_counts(docs, least)
+    counts = frozen(phrase_counts(docs, least))
     words = F.split("phrase", " ")
     found = counts.where("phrase <> ''").withColumn("words", words)
     totals = counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
