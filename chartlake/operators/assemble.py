@@ -163,8 +163,10 @@ def chart_pages(responses: DataFrame, fetches: DataFrame) -> DataFrame:
     An accepted fetch has one distinct page for each number, so any of its repeats stands for all.
     """
     w = Window.partitionBy("fetch_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    bodies = in_scope(responses).groupBy("fetch_id", "page_no").agg(F.first("body").alias("body"))
-    chosen = bodies.join(fetches.select("fetch_id", *schemas.KEY, "utc_saved_at"), "fetch_id")
+    # joined first: repeats then fold where the join has dealt the pages, and bodies are shuffled once
+    pages = in_scope(responses).select("fetch_id", "page_no", "body")
+    chosen = pages.join(fetches.select("fetch_id", *schemas.KEY, "utc_saved_at"), "fetch_id")
+    chosen = chosen.groupBy("fetch_id", "page_no", *schemas.KEY, "utc_saved_at").agg(F.first("body").alias("body"))
     items = C.variant_array(C.json_object("body"), "$.items")
     pages = chosen.select(
         "fetch_id", "page_no", F.coalesce(items, F.array().cast("array<variant>")).alias("items"), *schemas.KEY, "utc_saved_at"
@@ -199,11 +201,13 @@ def build_documents(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def page_item_rows(pages: DataFrame) -> DataFrame:
-    """Bronze-shaped rows straight from winning pages: chart position across pages."""
-    exploded = pages.select(
-        "fetch_id", *schemas.KEY, "item_offset", F.posexplode("items").alias("pos", "item")
-    )
+def page_item_rows(pages: DataFrame, keep_empty_markers: bool = False) -> DataFrame:
+    """Bronze-shaped rows straight from winning pages: chart position across pages.
+
+    With ``keep_empty_markers`` a page without items yields a row whose ``item_pos`` and ``item`` are null.
+    """
+    gen = F.posexplode_outer("items") if keep_empty_markers else F.posexplode("items")
+    exploded = pages.select("fetch_id", *schemas.KEY, "item_offset", gen.alias("pos", "item"))
     return exploded.select(
         "fetch_id",
         (F.col("item_offset") + F.col("pos")).cast("int").alias("item_pos"),

@@ -50,8 +50,8 @@ def usable(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("readable") & F.col("items").isNotNull())
 
 
-def damaged_files(snapshots: DataFrame) -> DataFrame:
-    """Files that cannot serve as chart documents, with the reason.
+def file_checks(snapshots: DataFrame) -> DataFrame:
+    """Every file with the reason why it cannot serve as a chart document, null if it can.
 
     ``empty``: zero-length content; ``invalid``: not one JSON object;
     ``no_items``: an object whose ``items`` is absent, null or not an array.
@@ -62,9 +62,12 @@ def damaged_files(snapshots: DataFrame) -> DataFrame:
         .when(~F.col("readable"), F.lit("invalid"))
         .when(F.col("items").isNull(), F.lit("no_items"))
     )
-    return snapshots.select("file_path", "size_bytes", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return snapshots.select("file_path", "size_bytes", reason.alias("reason"))
+
+
+def damaged_files(snapshots: DataFrame) -> DataFrame:
+    """Files that cannot serve as chart documents, with the reason (see :func:`file_checks`)."""
+    return file_checks(snapshots).where(F.col("reason").isNotNull())
 
 
 def item_leaves(item: str) -> list:
@@ -116,10 +119,15 @@ def refine_to_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:
     Counters are read as signed 64-bit integers; unreadable text becomes null,
     or raises with ``strict=True``.
     """
+    return silver_to_store(bronze.where(F.col("item_pos").isNotNull()), strict).drop("empty_chart")
+
+
+def silver_to_store(bronze: DataFrame, strict: bool = False) -> DataFrame:
+    """Silver rows as stored: with a marked row for each chart that bronze marks as empty."""
     def cast(c: str):
         return F.trim(F.col(c)).cast("bigint") if strict else C.parse_counter(c)
 
-    return bronze.where(F.col("item_pos").isNotNull()).select(
+    return bronze.select(
         "video_id",
         "title",
         "channel_title",
@@ -129,4 +137,5 @@ def refine_to_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:
         cast("comment_text").alias("comment_count"),
         "process_date",
         "region",
+        F.when(F.col("item_pos").isNull(), F.lit(True)).alias("empty_chart"),
     )

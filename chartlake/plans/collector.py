@@ -96,24 +96,21 @@ def responses_to_raw(spark: SparkSession, responses: DataFrame, lake: Lake) -> D
 def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -> DataFrame:
     """Whole ingest: landed pages through raw, bronze and silver in one run.
 
-    The checks of all fetches are cached; failed fetches are written to the
-    quarantine before winners are chosen.  The winning pages feed the raw
+    The checks of all fetches are cached and logged (see :func:`known_rejections`)
+    before winners are chosen.  The winning pages feed the raw
     documents and, exploded with their chart position across pages, bronze
     and silver directly, so no zone is read back except the silver result.
     """
     outcomes = fetch_outcomes(responses).persist(StorageLevel.MEMORY_AND_DISK)
     win_pages = None
     try:
-        rejected = outcomes.where(~F.col("accepted"))
-        rejected.write.mode("overwrite").parquet(lake.rejected_fetches)
+        zones.append_checks(outcomes, lake.rejected_fetches)
         winning = A.winners(outcomes)
         win_pages = A.chart_pages(responses, winning).persist(StorageLevel.MEMORY_AND_DISK)
-        counts = winning.select(*schemas.KEY, "n_items").collect()
-        keys = sorted((r["process_date"], r["region"]) for r in counts)
-        empty = sorted((r["process_date"], r["region"]) for r in counts if not r["n_items"])
+        keys = sorted((r["process_date"], r["region"]) for r in winning.select(*schemas.KEY).collect())
         if keys:
             zones.write_raw_documents(A.build_documents(A.snapshot_items(win_pages)), lake.raw)
-            items = A.page_item_rows(win_pages)
+            items = A.page_item_rows(win_pages, keep_empty_markers=True)
             source = F.concat_ws(
                 "/", F.lit(lake.raw), F.concat(F.lit("process_date="), "process_date"),
                 F.concat(F.lit("region="), "region"),
@@ -122,9 +119,7 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
                 source.alias("file_path"), "item_pos", *snap.item_leaves("item"), "item", *schemas.KEY
             )
             zones.write_partitioned(bronze, lake.bronze, cluster=False)
-            zones.clear_keys(spark, lake.bronze, schemas.BRONZE_DDL, empty)
-            zones.write_partitioned(snap.refine_to_silver(bronze), lake.silver, cluster=False)
-            zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
+            zones.write_partitioned(snap.silver_to_store(bronze), lake.silver, cluster=False)
     finally:
         if win_pages is not None:
             win_pages.unpersist()
@@ -134,6 +129,11 @@ def responses_to_silver(spark: SparkSession, responses: DataFrame, lake: Lake) -
     return read_silver(spark, lake, keys)
 
 
+def known_rejections(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rejected fetches over all runs: a fetch stays listed until a later run, with pages that came late, accepts it."""
+    return zones.latest_checks(spark, lake.rejected_fetches, "fetch_id").where(~F.col("accepted"))
+
+
 def page_chain_audit(responses: DataFrame) -> DataFrame:
     """Per fetch (any chart, any status): pages and whether they form one unbroken token chain."""
     linked = A.page_links(A.page_facts(responses))

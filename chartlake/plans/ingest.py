@@ -56,6 +56,14 @@ class Lake:
     def rejected_rows(self) -> str:
         return os.path.join(self.root, "quarantine", "silver_rows")
 
+    @property
+    def typed_bronze(self) -> str:
+        return os.path.join(self.root, "typed_bronze")
+
+    @property
+    def gold(self) -> str:
+        return os.path.join(self.root, "gold")
+
     @property
     def rejected_fetches(self) -> str:
         return os.path.join(self.root, "quarantine", "fetches")
@@ -63,11 +71,11 @@ class Lake:
 
 @dataclass
 class StoredSnapshots:
-    """Outcome of storing bronze: the keys read and which of them had empty charts."""
+    """Outcome of storing bronze: the keys stored, the keys with any readable file, and the damaged files known so far."""
 
     keys: list[tuple[str, str]]
-    empty_keys: list[tuple[str, str]]
-    damaged: DataFrame | None
+    readable: list[tuple[str, str]]
+    damaged: DataFrame
 
 
 def parse_for_ingest(files: DataFrame) -> DataFrame:
@@ -91,16 +99,17 @@ def _store(
 
     The parsed charts are cached for the job's few actions: the damaged-file
     report, the list of keys read, the bronze write and the silver write.
-    When ``required`` keys lack a usable file, the job fails before writing
-    anything and names them.
+    When ``required`` keys lack a readable file, the job fails before writing
+    any snapshot and names them.  A readable file without ``items`` adds no rows
+    and replaces none.
     """
     parsed = parse_for_ingest(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snap.damaged_files(parsed).write.mode("overwrite").parquet(lake.damaged)
-        counts = snap.usable(parsed).groupBy(*schemas.KEY).agg(F.sum("n_items").alias("n_items")).collect()
-        keys = sorted((r["process_date"], r["region"]) for r in counts)
-        empty = sorted((r["process_date"], r["region"]) for r in counts if r["n_items"] == 0)
-        absent = sorted(set(required or []) - set(keys))
+        zones.append_checks(snap.file_checks(parsed), lake.damaged)
+        charts = parsed.where("readable").groupBy(*schemas.KEY).agg(F.count("items").alias("usable")).collect()
+        readable = sorted((r["process_date"], r["region"]) for r in charts)
+        keys = sorted((r["process_date"], r["region"]) for r in charts if r["usable"])
+        absent = sorted(set(required or []) - set(readable))
         if absent:
             names = ", ".join(f"{r}/{d}" for d, r in absent)
             raise FileNotFoundError(f"no readable raw snapshot for: {names}")
@@ -108,11 +117,20 @@ def _store(
             bronze = snap.explode_items(parsed, keep_empty_markers=True)
             zones.write_partitioned(bronze, lake.bronze, cluster=False)
             if with_silver:
-                zones.write_partitioned(snap.refine_to_silver(bronze, strict=strict), lake.silver, cluster=False)
-                zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, empty)
+                zones.write_partitioned(snap.silver_to_store(bronze, strict=strict), lake.silver, cluster=False)
     finally:
         parsed.unpersist()
-    return StoredSnapshots(keys, empty, spark.read.parquet(lake.damaged))
+    return StoredSnapshots(keys, readable, known_damage(spark, lake))
+
+
+def known_damage(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Damaged files over all runs: a file stays listed until a later run finds it mended."""
+    return zones.latest_checks(spark, lake.damaged, "file_path").where(F.col("reason").isNotNull())
+
+
+def store_snapshots(spark: SparkSession, files: DataFrame, lake: Lake) -> StoredSnapshots:
+    """Parse raw files once and store their items in the bronze and silver zones."""
+    return _store(spark, files, lake, strict=False, with_silver=True)
 
 
 def store_bronze(spark: SparkSession, files: DataFrame, lake: Lake) -> StoredSnapshots:
@@ -132,22 +150,10 @@ def read_bronze(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | N
 
 def read_silver(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | None = None) -> DataFrame:
     if keys is None:
-        return zones.read_partitioned(spark, lake.silver, schemas.SILVER_DDL)
-    return zones.read_keys(spark, lake.silver, schemas.SILVER_DDL, keys)
-
-
-def store_silver(spark: SparkSession, lake: Lake, stored: StoredSnapshots, strict: bool = False) -> DataFrame:
-    """Refine the stored bronze of the keys just read into the silver zone.
-
-    Only stored bronze is read, never raw.  Returns the stored silver rows of
-    those keys.
-    """
-    if not stored.keys:
-        return spark.createDataFrame([], schemas.SILVER_DDL)
-    silver = snap.refine_to_silver(read_bronze(spark, lake, stored.keys), strict=strict)
-    zones.write_partitioned(silver, lake.silver)
-    zones.clear_keys(spark, lake.silver, schemas.SILVER_DDL, stored.empty_keys)
-    return read_silver(spark, lake, stored.keys)
+        stored = zones.read_partitioned(spark, lake.silver, schemas.STORED_SILVER_DDL)
+    else:
+        stored = zones.read_keys(spark, lake.silver, schemas.STORED_SILVER_DDL, keys)
+    return stored.where("empty_chart IS NULL").select(*schemas.SILVER_COLUMNS)
 
 
 def raw_to_bronze(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame:
@@ -177,12 +183,13 @@ def raw_to_silver(spark: SparkSession, files: DataFrame, lake: Lake, strict: boo
 
 
 def bronze_to_silver(spark: SparkSession, lake: Lake, keys: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Refine an already stored bronze zone into silver (all keys, or the given ones)."""
-    bronze = read_bronze(spark, lake, keys)
-    counts = bronze.groupBy(*schemas.KEY).agg(F.count("item_pos").alias("n")).collect()
-    all_keys = sorted((r["process_date"], r["region"]) for r in counts)
-    empty = sorted((r["process_date"], r["region"]) for r in counts if r["n"] == 0)
-    return store_silver(spark, lake, StoredSnapshots(all_keys, empty, None))
+    """Refine an already stored bronze zone into silver (all keys, or the given ones).
+
+    Only stored bronze is read, never raw.  Returns the stored silver rows of those keys.
+    """
+    if keys is None or keys:
+        zones.write_partitioned(snap.silver_to_store(read_bronze(spark, lake, keys)), lake.silver)
+    return read_silver(spark, lake, keys)
 
 
 def rerun_snapshot_days(
@@ -198,7 +205,10 @@ def rerun_snapshot_days(
     Either ``dates`` x ``regions`` (regions default to the default region) or an
     explicit list of ``keys``.  Files are selected by path before any JSON is
     parsed.  A requested key without a readable file is an error naming it.
+    Without any request, every snapshot that has a readable file is rerun.
     """
+    if keys is None and dates is None and regions is None:
+        return raw_to_silver(spark, files, lake)
     if keys is None:
         regions = regions or [schemas.DEFAULT_REGION]
         keys = sorted({(d, r) for d in (dates or []) for r in regions})
@@ -258,10 +268,7 @@ def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_rerun_snapshot_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rerun refinement for every snapshot key that has a readable raw file."""
-    lake = run_lake(spark, "rerun")
-    files = tables.snapshot_files(spark, tables_dir)
-    readable = snap.parse_snapshot_files(files).where("readable").select(*schemas.KEY).distinct()
-    return rerun_snapshot_days(spark, files, lake, keys=[(r["process_date"], r["region"]) for r in readable.collect()])
+    return rerun_snapshot_days(spark, tables.snapshot_files(spark, tables_dir), run_lake(spark, "rerun"))
 
 
 def run_silver_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

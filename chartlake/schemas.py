@@ -33,6 +33,10 @@ SILVER_DDL = (
     "view_count BIGINT, like_count BIGINT, comment_count BIGINT, process_date STRING, region STRING"
 )
 
+# Silver as stored: the row of an empty chart holds nothing but its key and the mark, so that a rerun
+# that finds a chart empty replaces that day's partition.  Readers leave such rows out.
+STORED_SILVER_DDL = SILVER_DDL + ", empty_chart BOOLEAN"
+
 # Regions the collector is meant to fetch, with their tracking window.
 TRACKED_REGIONS_DDL = (
     "region STRING, region_name STRING, tracked_from DATE, tracked_until DATE, active BOOLEAN"

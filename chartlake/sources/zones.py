@@ -2,8 +2,8 @@
 
 Every write uses dynamic partition overwrite, so a rerun replaces exactly the
 snapshot keys it carries rows for and leaves every other day and region alone.
-A key whose new chart is empty has no rows to carry; :func:`clear_keys`
-overwrites just those leaf partitions with an empty file.
+Bronze and silver keep one marked row for an empty chart, so one write replaces
+full and empty charts alike.
 """
 
 from __future__ import annotations
@@ -151,6 +151,21 @@ def read_landed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ logs of checks
+
+
+def append_checks(df: DataFrame, root: str) -> None:
+    """Add the outcomes of one run's checks to the log under ``root``."""
+    df.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(root)
+
+
+def latest_checks(spark: SparkSession, root: str, subject: str) -> DataFrame:
+    """The last outcome of everything ever checked, one row for each value of ``subject``."""
+    log = spark.read.parquet(root)
+    last = log.groupBy(subject).agg(F.max_by(F.struct(*log.columns), "checked_at").alias("last"))
+    return last.select("last.*").drop("checked_at")
+
+
 # ----------------------------------------------------- upserts by partition
 
 
