@@ -9,9 +9,9 @@ Text repeats itself: whole documents, passages, boilerplate.  Prefix-free parsin
    that two chunks share is left to the second.  As chunks share one word less than the longest phrase has, every phrase
    lies whole in the chunk that counts it.
 
-A frequent phrase has frequent parts only, so phrases are counted in two steps.  First blocks send hashes of words and
-word pairs; sums by hash can only be too high, so what stays below the limit is surely rare.  Then they send the text
-of phrases whose every word pair may be frequent, and these counts are exact.
+A frequent phrase has frequent parts only, so phrases are counted in two steps.  First blocks send hashes of phrases of up
+to ``HASHED`` words; sums by hash can only be too high, so what stays below the limit is surely rare.  Then they send the
+text of phrases whose every part of that length may be frequent, and these counts are exact.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from chartlake.sources.zones import frozen
 
 LONGEST = 5
 OVERLAP = LONGEST - 1
+#: Phrases of up to so many words are counted by hash first.
+HASHED = 3
 #: Mean number of words from one cut to the next.
 PERIOD = 64
 #: Blocks of chunks for each shuffle partition.
@@ -149,14 +151,14 @@ def _grouped(keys: np.ndarray, groups: int) -> np.ndarray:
 
 def _hashes(groups: int, least: int):
     def run(rows: pa.Table) -> pa.Table:
-        """Hashes of words and word pairs with their counts, as one sorted list for each group.
+        """Hashes of short phrases with their counts, as one sorted list for each group.
 
         Those that only another chunk counts are listed as well, since phrases that begin before them reach into them.
         """
         found = [np.zeros(0, np.int64)]
         for own in _dictionary(rows):
             times = np.where(own.counted, np.minimum(own.times, least), 1)
-            for size in (1, 2):
+            for size in range(1, HASHED + 1):
                 first = own.phrases(size)
                 found.append(np.repeat(_grouped(own.keys(first, size), groups), times[first]))
         keys = np.sort(np.concatenate(found))
@@ -216,7 +218,7 @@ def _phrases(groups: int):
         out = [schema.empty_table()]
         for own in _dictionary(rows) if rows.num_rows else ():
             words, common = own.words, {}
-            for size in (1, 2):
+            for size in range(1, HASHED + 1):
                 first = own.phrases(size)
                 common[size] = np.zeros(len(own.line) + LONGEST, bool)
                 common[size][first[_among(_grouped(own.keys(first, size), groups), known)]] = True
@@ -224,9 +226,10 @@ def _phrases(groups: int):
             out.append(pa.table([own.langs, pa.array([""] * len(n), pa.large_string()), n], schema=schema))
             for size in range(1, LONGEST + 1):
                 first = own.phrases(size)
-                first = first[own.counted[first] & common[1][first]]
-                for k in range(size - 1):
-                    first = first[common[2][first + k]]
+                first = first[own.counted[first]]
+                part = min(size, HASHED)
+                for k in range(size - part + 1):
+                    first = first[common[part][first + k]]
                 phrase = _cut_out(words.data, words.start[first], words.end[first + size - 1])
                 out.append(pa.table([own.langs.take(pa.array(words.text[first])), phrase, own.times[first]], schema=schema))
         return _distinct(pa.concat_tables(out), "phrase").cast(pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}))
