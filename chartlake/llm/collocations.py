@@ -211,10 +211,13 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _phrases(groups: int):
     def run(rows: pa.Table, frequent: pa.Table) -> pa.Table:
-        """Texts of the phrases that may be frequent, with their counts in this block; the empty phrase counts all words."""
+        """Texts of the phrases that may be frequent, with their counts in this block, as lists by group of hashes and language.
+
+        The empty phrase counts all words.
+        """
         parts = [np.int64(part) << 32 | np.frombuffer(low, "<u4").astype(np.int64) for part, low in zip(frequent.column("part").to_pylist(), frequent.column("low").to_pylist())]
         known = np.sort(np.concatenate([np.zeros(0, np.int64), *parts]))
-        schema = pa.schema({"lang": pa.string(), "phrase": pa.large_string(), "n": pa.int64()})
+        schema = pa.schema({"part": pa.int32(), "lang": pa.string(), "phrase": pa.large_string(), "n": pa.int64()})
         out = [schema.empty_table()]
         for own in _dictionary(rows) if rows.num_rows else ():
             words, common = own.words, {}
@@ -223,7 +226,7 @@ def _phrases(groups: int):
                 common[size] = np.zeros(len(own.line) + LONGEST, bool)
                 common[size][first[_among(_grouped(own.keys(first, size), groups), known)]] = True
             n = words.per_text(own.times * own.counted)
-            out.append(pa.table([own.langs, pa.array([""] * len(n), pa.large_string()), n], schema=schema))
+            out.append(pa.table([np.zeros(len(n), np.int32), own.langs, pa.array([""] * len(n), pa.large_string()), n], schema=schema))
             for size in range(1, LONGEST + 1):
                 first = own.phrases(size)
                 first = first[own.counted[first]]
@@ -231,8 +234,38 @@ def _phrases(groups: int):
                 for k in range(size - part + 1):
                     first = first[common[part][first + k]]
                 phrase = _cut_out(words.data, words.start[first], words.end[first + size - 1])
-                out.append(pa.table([own.langs.take(pa.array(words.text[first])), phrase, own.times[first]], schema=schema))
-        return _distinct(pa.concat_tables(out), "phrase").cast(pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()}))
+                group = (own.keys(first, size) % np.uint64(groups)).astype(np.int32)
+                out.append(pa.table([group, own.langs.take(pa.array(words.text[first])), phrase, own.times[first]], schema=schema))
+        table = _distinct(pa.concat_tables(out), "phrase").sort_by([("part", "ascending"), ("lang", "ascending")])
+        lang = table.column("lang").combine_chunks().dictionary_encode()
+        part, code, n = table.column("part").to_numpy(), lang.indices.to_numpy(), table.column("n").to_numpy()
+        start = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(code, prepend=-1) != 0))
+        ends = [*start[1:].tolist(), len(n)] if len(start) else []
+        lists = pa.LargeListArray.from_arrays(pa.array([*start.tolist(), len(n)], pa.int64()), table.column("phrase").cast(pa.string()).combine_chunks())
+        return pa.table(
+            {
+                "part": pa.array(part[start]),
+                "lang": table.column("lang").take(pa.array(start)),
+                "phrases": pc.binary_join(lists, "\n").cast(pa.string()),
+                "times": pa.array([n[a:b].tobytes() for a, b in zip(start.tolist(), ends)], pa.binary()),
+            }
+        )
+
+    return run
+
+
+def _add_up(least: int):
+    def run(lists: pa.Table) -> pa.Table:
+        """The frequent phrases of one group of hashes with their counts over all blocks."""
+        phrases = pc.split_pattern(lists.column("phrases"), "\n").combine_chunks()
+        rows = pa.table(
+            {
+                "lang": lists.column("lang").take(pc.list_parent_indices(phrases)),
+                "phrase": pc.list_flatten(phrases),
+                "n": np.concatenate([np.frombuffer(times, np.int64) for times in lists.column("times").to_pylist()]),
+            }
+        )
+        return _distinct(rows, "phrase").filter((pc.field("n") >= least) | (pc.field("phrase") == ""))
 
     return run
 
@@ -252,9 +285,8 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     parsed = texts.mapInArrow(_parse(SPREAD * groups), "block INT, lang STRING, ends BOOLEAN, chunk STRING, n LONG").groupBy("block")
     hashes = parsed.applyInArrow(_hashes(groups, least), "part INT, block INT, low BINARY, times BINARY")
     frequent = hashes.groupBy("part").applyInArrow(_frequent(least), "part INT, block INT, low BINARY")
-    counts = parsed.cogroup(frequent.groupBy("block")).applyInArrow(_phrases(groups), "lang STRING, phrase STRING, n LONG")
-    counts = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    counts = parsed.cogroup(frequent.groupBy("block")).applyInArrow(_phrases(groups), "part INT, lang STRING, phrases STRING, times BINARY")
+    return counts.groupBy("part").applyInArrow(_add_up(least), "lang STRING, phrase STRING, n LONG")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
