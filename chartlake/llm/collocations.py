@@ -211,7 +211,7 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _phrases(groups: int):
     def run(rows: pa.Table, frequent: pa.Table) -> pa.Table:
-        """Texts of the phrases that may be frequent, with their counts in this block, as lists by group of hashes and language.
+        """Texts of the phrases that may be frequent, with their counts in this block, as one list for each group of hashes.
 
         The empty phrase counts all words.
         """
@@ -236,18 +236,17 @@ def _phrases(groups: int):
                 phrase = _cut_out(words.data, words.start[first], words.end[first + size - 1])
                 group = (own.keys(first, size) % np.uint64(groups)).astype(np.int32)
                 out.append(pa.table([group, own.langs.take(pa.array(words.text[first])), phrase, own.times[first]], schema=schema))
-        table = _distinct(pa.concat_tables(out), "phrase").sort_by([("part", "ascending"), ("lang", "ascending")])
-        lang = table.column("lang").combine_chunks().dictionary_encode()
-        part, code, n = table.column("part").to_numpy(), lang.indices.to_numpy(), table.column("n").to_numpy()
-        start = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(code, prepend=-1) != 0))
-        ends = [*start[1:].tolist(), len(n)] if len(start) else []
-        lists = pa.LargeListArray.from_arrays(pa.array([*start.tolist(), len(n)], pa.int64()), table.column("phrase").cast(pa.string()).combine_chunks())
+        table = _distinct(pa.concat_tables(out), "phrase").sort_by("part")
+        part, n = table.column("part").to_numpy(), table.column("n").to_numpy()
+        start = np.flatnonzero(np.diff(part, prepend=-1))
+        bounds = [*start.tolist(), len(n)]
+        lists = lambda name: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.column(name).cast(pa.string()).combine_chunks())
         return pa.table(
             {
                 "part": pa.array(part[start]),
-                "lang": table.column("lang").take(pa.array(start)),
-                "phrases": pc.binary_join(lists, "\n").cast(pa.string()),
-                "times": pa.array([n[a:b].tobytes() for a, b in zip(start.tolist(), ends)], pa.binary()),
+                "langs": lists("lang"),
+                "phrases": pc.binary_join(lists("phrase"), "\n"),
+                "times": pa.array([n[a:b].tobytes() for a, b in zip(bounds, bounds[1:])][: len(start)], pa.binary()),
             }
         )
 
@@ -257,11 +256,10 @@ def _phrases(groups: int):
 def _add_up(least: int):
     def run(lists: pa.Table) -> pa.Table:
         """The frequent phrases of one group of hashes with their counts over all blocks."""
-        phrases = pc.split_pattern(lists.column("phrases"), "\n").combine_chunks()
         rows = pa.table(
             {
-                "lang": lists.column("lang").take(pc.list_parent_indices(phrases)),
-                "phrase": pc.list_flatten(phrases),
+                "lang": pc.list_flatten(lists.column("langs")),
+                "phrase": pc.list_flatten(pc.split_pattern(lists.column("phrases"), "\n")),
                 "n": np.concatenate([np.frombuffer(times, np.int64) for times in lists.column("times").to_pylist()]),
             }
         )
@@ -285,7 +283,7 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     parsed = texts.mapInArrow(_parse(SPREAD * groups), "block INT, lang STRING, ends BOOLEAN, chunk STRING, n LONG").groupBy("block")
     hashes = parsed.applyInArrow(_hashes(groups, least), "part INT, block INT, low BINARY, times BINARY")
     frequent = hashes.groupBy("part").applyInArrow(_frequent(least), "part INT, block INT, low BINARY")
-    counts = parsed.cogroup(frequent.groupBy("block")).applyInArrow(_phrases(groups), "part INT, lang STRING, phrases STRING, times BINARY")
+    counts = parsed.cogroup(frequent.groupBy("block")).applyInArrow(_phrases(groups), "part INT, langs ARRAY<STRING>, phrases STRING, times BINARY")
     return counts.groupBy("part").applyInArrow(_add_up(least), "lang STRING, phrase STRING, n LONG")
 
 
