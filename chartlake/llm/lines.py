@@ -3,14 +3,14 @@
 Two lines match when the Jaccard similarity of their sets of words is at least the threshold.
 
 1. Lines with equal sets are found by a digest; only the first of them goes on.
-2. The words of a line are ordered by rarity.  Lines that match share one of their few rarest words (prefix filter),
-   are of similar size (length filter), and have enough words left after the first one they share (positional
-   filter).  A 64-bit parity of all words bounds how far two sets differ and drops most other candidates.
+2. The words of a line are ordered by rarity.  Lines that match share some of their few rarest words (prefix filter;
+   long lines must share several), are of similar size (length filter), and have enough words left after one they
+   share (positional filter).  A 64-bit parity of all words bounds how far two sets differ.
 3. A line is compared with the earliest candidate under each of its words.  Lines that no such candidate matches are
    compared with all the others.  So a large group of similar lines costs a few comparisons per line, not all pairs,
    and no match is lost.
 
-Documents are handled in blocks of neighbouring ids, which are shuffled once for all steps.
+Documents are handled in blocks of neighbouring ids, which are compressed and shuffled once for all steps.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.llm.blocks import pack, packed, unpack
 from chartlake.llm.secrets import with_length
 from chartlake.llm.words import Words, mix, slices
 from chartlake.sources.zones import frozen
@@ -32,28 +34,43 @@ THRESHOLD = 0.8
 #: Words are counted in 2**RARITY_BITS classes of their hash, which are enough to order them by rarity.
 RARITY_BITS = 17
 BLOCK_BITS = 11
+#: From so many words on, the parity says little, and lines must share one more rare word for each so many words.
+LONG = 64
 LAST = np.iinfo(np.int64).max
 
-POSTING = np.dtype([("word", "<u4"), ("doc", "<i8"), ("line", "<u4"), ("size", "<u4"), ("place", "<u4"), ("parity", "<u8")])
-PAIRS = "bucket INT, block LONG, doc LONG, line INT, other_block LONG, other_doc LONG, other_line INT, more BOOLEAN"
+POSTING = np.dtype([("word", "<u4"), ("doc", "<i8"), ("line", "<i8"), ("size", "<u4"), ("place", "<u4"), ("parity", "<u8")])
+PAIR = ["block", "doc", "line", "other_block", "other_doc", "other_line"]
+PAIRS = "bucket INT, block LONG, doc LONG, line LONG, other_block LONG, other_doc LONG, other_line LONG, least INT, more BOOLEAN"
+
+
+def _regrouped(order: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """``order`` sorted by ``group``, and as it was within each."""
+    key = group[order] << 32 | np.arange(len(order))
+    key.sort()
+    return order[key & 0xFFFFFFFF]
 
 
 class Lines:
-    """The distinct words of every line of a column of texts: ``word`` hashes, sorted within each ``line``."""
+    """The distinct words of every line of a column of texts: ``word`` hashes, sorted within each line.
+
+    Line k has ``size[k]`` of them from ``first[k]`` on and is line ``number[k]`` of text ``text[k]``.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
         ends = np.concatenate([[0], np.cumsum(words.data == 10)])
-        line = ends[words.start] - ends[words.offsets[words.text]]  # place of the line in its text
-        key = words.text.astype(np.int64) << 32 | line
-        order = np.lexsort((words.hash, key)) if len(key) else np.zeros(0, np.int64)
-        key, word = key[order], words.hash[order]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (word[1:] != word[:-1])
-        key, self.word = key[new], word[new]
-        self.first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-        self.size = np.diff(np.append(self.first, len(key)))
-        self.text, self.number = key[self.first] >> 32, key[self.first] & 0xFFFFFFFF
+        number = ends[words.start] - ends[words.offsets[words.text]]
+        key = words.text.astype(np.int64) << 32 | number
+        new = np.diff(key, prepend=-1) != 0
+        self.text, self.number = words.text[new], number[new]
+        line = np.cumsum(new) - 1
+        order = _regrouped(np.argsort(words.hash), line)
+        word = words.hash[order]
+        distinct = np.ones(len(line), bool)
+        distinct[1:] = (line[1:] != line[:-1]) | (word[1:] != word[:-1])
+        self.word, self.of = word[distinct], line[distinct]
+        self.size = np.bincount(self.of, minlength=len(self.text))
+        self.first = np.cumsum(self.size) - self.size
 
     def sums(self, values: np.ndarray, how=np.add) -> np.ndarray:
         return how.reduceat(values, self.first) if len(self.first) else values[:0]
@@ -63,65 +80,76 @@ def _rarity_class(word: np.ndarray) -> np.ndarray:
     return (word >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
+def _shared(size: np.ndarray) -> np.ndarray:
+    """How many of its rarest words a line must share with a match of its size or more."""
+    return 1 + (size >= LONG) + size // LONG
+
+
+def _places(rows: pa.RecordBatch, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of each line; the place tells apart different texts of one id."""
+    return rows.column("doc").to_numpy()[lines.text], rows.column("copy").to_numpy()[lines.text] + lines.number
+
+
 def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest and place of each line; then, with ``line`` -1, how many lines have a word of each class."""
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    names = ["key", "doc", "line"]
+    names = ["key", "key2", "doc", "line"]
     for batch in slices(batches, most=1 << 18):
         lines = Lines(batch.column("text"))
         counts += np.bincount(_rarity_class(lines.word), minlength=len(counts))
-        doc = batch.column("doc_id").fill_null(LAST).to_numpy()[lines.text]
-        digest = mix(lines.sums(mix(lines.word + np.uint64(1)))).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(digest), pa.array(doc), pa.array(lines.number, pa.int32())], names)
+        doc, line = _places(batch, lines)
+        digest = [pa.array(mix(lines.sums(mix(lines.word + np.uint64(k)))).view(np.int64)) for k in (1, 2)]
+        yield pa.RecordBatch.from_arrays([*digest, pa.array(doc), pa.array(line)], names)
     seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen]), pa.array(np.full(len(seen), -1), pa.int32())], names)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(seen), pa.array(counts[seen]), pa.array(np.full(len(seen), -1))], names)
 
 
-def _among(doc: np.ndarray, line: np.ndarray, table: pa.Table, names: tuple[str, str] = ("doc", "line")) -> np.ndarray:
+def _among(doc: np.ndarray, line: np.ndarray, table: pa.Table) -> np.ndarray:
     """Which lines are in the table."""
-    asked = np.rec.fromarrays([table.column(names[0]).to_numpy(), table.column(names[1]).to_numpy().astype(np.int64)], names="d,l")
-    own = np.rec.fromarrays([doc, line.astype(np.int64)], names="d,l")
-    values, which = np.unique(np.concatenate([own, asked]), return_inverse=True)
-    held = np.zeros(len(values), bool)
-    held[which[len(own) :]] = True
-    return held[which[: len(own)]]
+    docs, which = np.unique(np.concatenate([doc, table.column("doc").to_numpy()]), return_inverse=True)
+    _, place = np.unique(np.concatenate([line, table.column("line").to_numpy()]), return_inverse=True)
+    key = place * len(docs) + which
+    return np.isin(key[: len(doc)], key[len(doc) :])
 
 
 def _postings(counts: np.ndarray, threshold: float, buckets: int):
     least = threshold / (1 - threshold)  # a smaller line matches only equal ones
+    rarity = np.empty(len(counts), np.int64)
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
 
     def run(docs: pa.Table, firsts: pa.Table) -> pa.Table:
         """The rarest words of the lines that are the first of their kind, packed by bucket."""
         out: dict[int, list[bytes]] = {}
-        for batch in slices(docs.to_batches(), most=1 << 20):
+        for batch in slices(unpack(docs.column("rows")), most=1 << 18):
             lines = Lines(batch.column("text"))
-            doc = batch.column("doc_id").fill_null(LAST).to_numpy()[lines.text]
-            wanted = (lines.size >= least - 1e-9) & _among(doc, lines.number, firsts)
-            of = np.repeat(np.arange(len(lines.size)), lines.size)
-            order = np.lexsort((lines.word, counts[_rarity_class(lines.word)], of))
-            place = np.arange(len(of)) - lines.first[of]
-            prefix = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
+            (doc, line), size = _places(batch, lines), lines.size
+            wanted = (size >= least - 1e-9) & _among(doc, line, firsts)
+            key = rarity[_rarity_class(lines.word)] << 32 | np.arange(len(lines.word))
+            key.sort()
+            order = _regrouped(key & 0xFFFFFFFF, lines.of)
+            place = np.arange(len(order)) - lines.first[lines.of]
+            prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + _shared(size)
             parity = lines.sums(np.uint64(1) << (mix(lines.word) >> np.uint64(58)), np.bitwise_xor)
-            chosen = (place < prefix[of]) & wanted[of]
-            of, place, word = of[chosen], place[chosen], lines.word[order][chosen]
+            chosen = np.flatnonzero((place < prefix[lines.of]) & wanted[lines.of])
+            of, place, word = lines.of[chosen], place[chosen], lines.word[order[chosen]]
             rows = np.empty(len(of), POSTING)
             rows["word"], rows["place"] = word & np.uint64(0xFFFFFFFF), place
-            rows["doc"], rows["line"], rows["size"], rows["parity"] = doc[of], lines.number[of], lines.size[of], parity[of]
+            rows["doc"], rows["line"], rows["size"], rows["parity"] = doc[of], line[of], size[of], parity[of]
             bucket = ((word >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for k in np.flatnonzero(np.diff(cuts)).tolist():
                 out.setdefault(k, []).append(rows[order[cuts[k] : cuts[k + 1]]].tobytes())
-        packed = []
+        data = []
         for parts in out.values():
             rows = np.frombuffer(b"".join(parts), POSTING)
-            packed.append(zstandard.compress(b"".join(rows[name].tobytes() for name in POSTING.names), 1))
-        return pa.table({"bucket": pa.array(list(out), pa.int32()), "postings": pa.array(packed, pa.binary())})
+            data.append(zstandard.compress(b"".join(rows[name].tobytes() for name in POSTING.names), 1))
+        return pa.table({"bucket": pa.array(list(out), pa.int32()), "postings": pa.array(data, pa.binary())})
 
     return run
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _read_postings(data: bytes) -> np.ndarray:
     data = zstandard.decompress(data)
     rows, at = np.empty(len(data) // POSTING.itemsize, POSTING), 0
     for name in POSTING.names:
@@ -131,157 +159,197 @@ def _unpack(data: bytes) -> np.ndarray:
     return rows
 
 
-def _partners(table: pa.Table, threshold: float, unmatched: pa.Table | None = None) -> pa.Table:
-    """Earlier candidates under each word: the first for every line, or all but that for the unmatched ones."""
-    rows = np.concatenate([np.empty(0, POSTING), *map(_unpack, table.column("postings").to_pylist())])
-    rows = rows[np.lexsort((rows["line"], rows["doc"], rows["word"]))]
-    first = np.flatnonzero(np.concatenate([[True], rows["word"][1:] != rows["word"][:-1]])) if len(rows) else np.zeros(0, np.int64)
-    size = np.diff(np.append(first, len(rows)))
-    head = np.repeat(first, size)
-    open_ = np.flatnonzero(np.arange(len(rows)) > head)
-    if unmatched is not None:
-        open_ = open_[_among(rows["doc"][open_], rows["line"][open_], unmatched)]
-    late, early, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    step = 0
-    while len(open_):
-        other = head[open_] + step
-        a, b = rows[open_], rows[other]
-        sizes = a["size"].astype(np.int64), b["size"].astype(np.int64)
-        common = np.ceil(threshold / (1 + threshold) * (sizes[0] + sizes[1]) - 1e-9)
-        good = np.minimum(*sizes) >= threshold * np.maximum(*sizes) - 1e-9
-        good &= np.minimum(sizes[0] - a["place"], sizes[1] - b["place"]) >= common
-        good &= np.bitwise_count(a["parity"] ^ b["parity"]) <= sizes[0] + sizes[1] - 2 * common
-        good &= (a["doc"] != b["doc"]) | (a["line"] != b["line"])
-        late.append(open_[good])
-        early.append(other[good])
-        step += 1
-        rest = head[open_] + step < open_
-        more.append(rest[good])
-        open_ = open_[rest if unmatched is not None else rest & ~good]
-    late, early, more = np.concatenate(late), np.concatenate(early), np.concatenate(more)
-    a, b = rows[late], rows[early]
-    bucket = table.column("bucket")[0].as_py() if table.num_rows else 0
-    return pa.table(
-        {
-            "bucket": pa.array(np.full(len(a), bucket), pa.int32()),
-            "block": pa.array(a["doc"] >> BLOCK_BITS),
-            "doc": pa.array(a["doc"]),
-            "line": pa.array(a["line"], pa.int32()),
-            "other_block": pa.array(b["doc"] >> BLOCK_BITS),
-            "other_doc": pa.array(b["doc"]),
-            "other_line": pa.array(b["line"], pa.int32()),
-            "more": pa.array(more),
-        }
-    )
+def _partners(threshold: float):
+    def run(table: pa.Table, unmatched: pa.Table | None = None) -> pa.Table:
+        """Earlier candidates under each word: the first for every line, or all for the unmatched ones."""
+        rows = np.concatenate([np.empty(0, POSTING), *map(_read_postings, table.column("postings").to_pylist())])
+        rows = rows[np.lexsort((rows["line"], rows["doc"], rows["word"]))]
+        first = np.flatnonzero(np.diff(rows["word"].astype(np.int64), prepend=-1))
+        head = np.repeat(first, np.diff(first, append=len(rows)))
+        size, parity = rows["size"].astype(np.int32), rows["parity"].copy()
+        left, shared = size - rows["place"].astype(np.int32), _shared(size)
+        open_ = np.flatnonzero(np.arange(len(rows)) > head)
+        if unmatched is not None:
+            open_ = open_[_among(rows["doc"][open_], rows["line"][open_], unmatched)]
+        late, early, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        step = 0
+        while len(open_):
+            other = head[open_] + step
+            small, large = np.minimum(size[open_], size[other]), np.maximum(size[open_], size[other])
+            near = np.flatnonzero(small >= threshold * large - 1e-9)
+            a, b, both = open_[near], other[near], small[near] + large[near]
+            common = np.ceil(threshold / (1 + threshold) * both - 1e-9)
+            good = np.bitwise_count(parity[a] ^ parity[b]) <= both - 2 * common
+            good &= np.minimum(left[a], left[b]) > common - np.minimum(shared[a], shared[b])
+            good &= (rows["doc"][a] != rows["doc"][b]) | (rows["line"][a] != rows["line"][b])
+            late.append(a[good])
+            early.append(b[good])
+            step += 1
+            rest = head[open_] + step < open_
+            more.append(rest[near[good]])
+            if unmatched is None:
+                rest[near[good]] = False
+            open_ = open_[rest]
+        late, early, more = np.concatenate(late), np.concatenate(early), np.concatenate(more)
+        a, b = rows[late], rows[early]
+        bucket = table.column("bucket")[0].as_py() if table.num_rows else 0
+        return pa.table(
+            {
+                "bucket": pa.array(np.full(len(a), bucket), pa.int32()),
+                "block": pa.array(a["doc"] >> BLOCK_BITS),
+                "doc": pa.array(a["doc"]),
+                "line": pa.array(a["line"]),
+                "other_block": pa.array(b["doc"] >> BLOCK_BITS),
+                "other_doc": pa.array(b["doc"]),
+                "other_line": pa.array(b["line"]),
+                "least": pa.array(np.minimum(shared[late], shared[early]), pa.int32()),
+                "more": pa.array(more),
+            }
+        )
 
+    return run
+
+
+def _texts(docs: pa.Table, keys: Iterable[tuple[int, int]]) -> pa.Table:
+    """``doc, line, text`` of the lines asked for."""
+    asked: dict[tuple[int, int], set[int]] = {}
+    for doc, line in keys:
+        asked.setdefault((doc, line >> 32 << 32), set()).add(line)
+    found: list[tuple[int, int, str]] = []
+    for batch in unpack(docs.column("rows")):
+        texts = batch.column("text")
+        for row, key in enumerate(_keys(batch, "doc", "copy")):
+            if key in asked:  # of repeated rows the first will do
+                own = texts[row].as_py().split("\n")
+                found += [(key[0], line, own[line - key[1]]) for line in asked.pop(key)]
+    columns = list(zip(*found)) or [[], [], []]
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names=["doc", "line", "text"])
 
-def _sets(docs: pa.Table, doc: list[int], line: list[int]) -> dict[tuple[int, int], np.ndarray]:
-    """The word sets of the lines asked for; of rows that share an id the last one counts."""
-    asked: dict[int, set[int]] = {}
-    for d, k in zip(doc, line):
-        asked.setdefault(d, set()).add(k)
-    keys, texts = [], []
-    for batch in docs.to_batches():
-        ids = batch.column("doc_id").fill_null(LAST).to_pylist()
-        for row in [k for k, d in enumerate(ids) if d in asked]:
-            lines = (batch.column("text")[row].as_py() or "").split("\n")
-            for k in asked[ids[row]]:
-                if k < len(lines):
-                    keys.append((ids[row], k))
-                    texts.append(lines[k])
-    found = Lines(pa.array(texts, pa.string()))
-    return {keys[t]: found.word[a : a + n] for t, a, n in zip(found.text.tolist(), found.first.tolist(), found.size.tolist())}
+
+def _keys(table: pa.Table | pa.RecordBatch, doc: str = "doc", line: str = "line") -> list[tuple[int, int]]:
+    return list(zip(table.column(doc).to_pylist(), table.column(line).to_pylist()))
 
 
 def _fetch(docs: pa.Table, asked: pa.Table) -> pa.Table:
-    """The word sets of the earlier lines that each block asks for."""
-    keys = list(zip(asked.column("other_doc").to_pylist(), asked.column("other_line").to_pylist()))
-    sets = _sets(docs, [d for d, _ in keys], [k for _, k in keys])
-    words = [sets[key].tobytes() if key in sets else b"" for key in keys]
-    return asked.select(["block", "other_doc", "other_line"]).append_column("words", pa.array(words, pa.binary()))
+    """The earlier lines that each block asks for, packed by block."""
+    found = _texts(docs, _keys(asked, "other_doc", "other_line"))
+    doc, line = found.column("doc").to_numpy(), found.column("line").to_numpy()
+    blocks = asked.column("block").unique().to_pylist()
+    own = (asked.filter(pc.equal(asked.column("block"), block)).select(["other_doc", "other_line"]) for block in blocks)
+    lines = [pack(found.filter(pa.array(_among(doc, line, table.rename_columns(["doc", "line"]))))) for table in own]
+    return pa.table({"block": pa.array(blocks, pa.int64()), "lines": pa.array(lines, pa.binary())})
+
+
+def _sets(lines: Iterable[pa.RecordBatch]) -> dict[tuple[int, int], np.ndarray]:
+    """The word sets of lines by document and place."""
+    sets = {}
+    for batch in slices(lines):
+        found, keys = Lines(batch.column("text")), _keys(batch)
+        for text, start, size in zip(found.text.tolist(), found.first.tolist(), found.size.tolist()):
+            sets[keys[text]] = found.word[start : start + size]
+    return sets
 
 
 def _verify(threshold: float):
+    def similar(own: np.ndarray, other: np.ndarray) -> bool:
+        both = len(np.intersect1d(own, other, assume_unique=True))
+        return both >= threshold * (len(own) + len(other) - both) - 1e-9
+
     def run(docs: pa.Table, rows: pa.Table) -> pa.Table:
-        """Whether the sets of each pair are similar enough; ``rows`` are pairs and, with ``words``, earlier lines."""
-        fetched = rows.filter(rows.column("words").is_valid())
-        others = {
-            (doc, line): np.frombuffer(words, np.uint64)
-            for doc, line, words in zip(*(fetched.column(c).to_pylist() for c in ("other_doc", "other_line", "words")))
-        }
-        pairs = rows.filter(rows.column("words").is_null())
-        keys = list(zip(pairs.column("doc").to_pylist(), pairs.column("line").to_pylist()))
-        sets, good = _sets(docs, [d for d, _ in keys], [k for _, k in keys]), []
-        for key, other in zip(keys, zip(pairs.column("other_doc").to_pylist(), pairs.column("other_line").to_pylist())):
-            own, other = sets.get(key, np.zeros(0, np.uint64)), others[other]
-            both = len(np.intersect1d(own, other, assume_unique=True))
-            good.append(both >= threshold * (len(own) + len(other) - both) - 1e-9 and both > 0)
-        return pairs.select(["bucket", "block", "doc", "line", "more"]).append_column("matched", pa.array(good, pa.bool_()))
+        """The lines that match an earlier one; ``rows`` are pairs and, with ``lines``, packed earlier lines."""
+        fetched = rows.column("lines").is_valid()
+        others = _sets(unpack(rows.filter(fetched).column("lines")))
+        pairs = rows.filter(pc.invert(fetched))
+        keys, matched = _keys(pairs), set()
+        sets = _sets(_texts(docs, keys).to_batches())
+        for key, other in zip(keys, _keys(pairs, "other_doc", "other_line")):
+            if key not in matched and similar(sets[key], others[other]):
+                matched.add(key)
+        block = rows.column("block")[0].as_py() if rows.num_rows else 0
+        doc, line = zip(*matched) if matched else ((), ())
+        return pa.table({"block": pa.array([block] * len(doc), pa.int64()), "doc": pa.array(doc, pa.int64()), "line": pa.array(line, pa.int64())})
 
     return run
 
 
 def _cut(docs: pa.Table, lines: pa.Table) -> pa.Table:
     """The documents without lines that aren't the first of their kind or that match an earlier one."""
-    matched = lines.column("matched").to_numpy(zero_copy_only=False)
-    doc, line = lines.column("doc").to_numpy(), lines.column("line").to_numpy()
-    keep = set(zip(doc[~matched].tolist(), line[~matched].tolist())) - set(zip(doc[matched].tolist(), line[matched].tolist()))
-    ids, texts, totals, gone = [], [], [], []
-    for doc, text in zip(docs.column("doc_id").to_pylist(), docs.column("text").to_pylist()):
-        own = (text or "").split("\n")
-        key = LAST if doc is None else doc
-        left = [part for k, part in enumerate(own) if (key, k) in keep or not part.strip(" \t\v\f\r")]
-        ids.append(doc)
-        totals.append(len(own) if text else 0)
-        gone.append(len(own) - len(left))
-        texts.append(None if text is None else text if len(left) == len(own) else "\n".join(left))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_lines": pa.array(totals, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "text": pa.array(texts, pa.string())})
-
-
-def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, n_lines, n_removed, text``: every row of ``docs`` without lines that match an earlier line.
-
-    Lines are parts of ``text`` between ``\\n``; earlier means a smaller ``doc_id``, or the same and further up.  A
-    line goes when any earlier one matches it, itself removed or not.  Lines without words stay.
-
-    A null text stays null.  A row without an id counts as the last document.  Rows that share an id are one document
-    for this purpose: a line stays when the line at its place in any of them would.  Other columns are ignored; an
-    empty table gives an empty result.
-    """
+    matched = lines.column("matched")
+    keep = set(_keys(lines.filter(pc.invert(matched)))) - set(_keys(lines.filter(matched)))
+    out = []
+    for batch in unpack(docs.column("rows")):
+        texts, totals, gone = [], [], []
+        for (doc, copy), text in zip(_keys(batch, "doc", "copy"), batch.column("text").to_pylist()):
+            own = (text or "").split("\n")
+            left = [part for k, part in enumerate(own) if (doc, copy + k) in keep or not part.strip(" \t\v\f\r")]
+            totals.append(len(own) if text else 0)
+            gone.append(len(own) - len(left))
+            texts.append(None if text is None else text if len(left) == len(own) else "\n".join(left))
+        table = pa.Table.from_batches([batch]).drop_columns(["doc", "copy", "text"])
+        for name, values, kind in (("text", texts, pa.string()), ("n_lines", totals, pa.int64()), ("n_removed", gone, pa.int64())):
+            table = table.append_column(name, pa.array(values, kind))
+        out.append(table)
+    return pa.concat_tables(out)
+
+
+def _without_matches(docs: DataFrame, threshold: float) -> DataFrame:
+    """``row, text, n_lines, n_removed`` for every row of ``doc_id, row, text``, where ``row`` may be anything."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    survey = frozen(docs.mapInArrow(_survey, "key LONG, doc LONG, line INT"))
+    docs = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))).alias("doc"),
+        F.expr("shiftleft(CAST(hash(text) & 2147483647 AS LONG), 32)").alias("copy"),
+        "row",
+        "text",
+    )
+    survey = frozen(docs.select("doc", "copy", "text").mapInArrow(_survey, "key LONG, key2 LONG, doc LONG, line LONG"))
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for row in survey.where("line < 0").groupBy("key").agg(F.sum("doc").alias("n")).collect():
         counts[row.key] = row.n
 
-    block = F.shiftright("doc", BLOCK_BITS).alias("block")
-    blocks = docs.withColumn("block", F.shiftright(F.coalesce("doc_id", F.lit(int(LAST))), BLOCK_BITS)).groupBy("block")
-    firsts = survey.where("line >= 0").groupBy("key").agg(F.min(F.struct("doc", "line")).alias("f")).select("f.doc", "f.line").select(block, "doc", "line")
-    by_bucket = blocks.cogroup(firsts.groupBy("block")).applyInArrow(_postings(counts, threshold, buckets), "bucket INT, postings BINARY").groupBy("bucket")
+    blocks = packed(docs.withColumn("block", F.shiftright("doc", BLOCK_BITS))).groupBy("block")
+    firsts = survey.where("line >= 0").groupBy("key", "key2").agg(F.min(F.struct("doc", "line")).alias("f"))
+    firsts = firsts.select(F.shiftright("f.doc", BLOCK_BITS).alias("block"), "f.doc", "f.line")
+    postings = blocks.cogroup(firsts.groupBy("block")).applyInArrow(_postings(counts, threshold, buckets), "bucket INT, postings BINARY")
+    by_bucket = postings.groupBy("bucket")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def matching(pairs: DataFrame) -> DataFrame:
+        """Lines that match an earlier one, of pairs given once for each rare word they share."""
+        pairs = pairs.groupBy(PAIR).agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select(PAIR)
         # A block asks once for each earlier line, however many of its own lines are compared with it.
         asked = pairs.select("block", "other_block", "other_doc", "other_line").distinct()
-        fetched = blocks.cogroup(asked.groupBy("other_block")).applyInArrow(_fetch, "block LONG, other_doc LONG, other_line INT, words BINARY")
+        fetched = blocks.cogroup(asked.groupBy("other_block")).applyInArrow(_fetch, "block LONG, lines BINARY")
         rows = pairs.drop("other_block").unionByName(fetched, allowMissingColumns=True)
-        return blocks.cogroup(rows.groupBy("block")).applyInArrow(_verify(threshold), "bucket INT, block LONG, doc LONG, line INT, more BOOLEAN, matched BOOLEAN")
-
-    tried = verified(by_bucket.applyInArrow(lambda table: _partners(table, threshold), PAIRS))
-    tried = tried.groupBy("block", "doc", "line").agg(F.max("matched").alias("matched"), F.collect_set(F.expr("IF(more, bucket, NULL)")).alias("buckets"))
-    open_ = tried.where("NOT matched").select(F.explode("buckets").alias("bucket"), "doc", "line")
-    others = by_bucket.cogroup(open_.groupBy("bucket")).applyInArrow(lambda table, unmatched: _partners(table, threshold, unmatched), PAIRS)
-    # Both uses of ``tried`` name all its columns, so that Spark sees one shuffle in them and makes it once.
-    matched = tried.where("matched AND size(buckets) >= 0").select("block", "doc", "line").union(verified(others).where("matched").select("block", "doc", "line"))
+        return frozen(blocks.cogroup(rows.groupBy("block")).applyInArrow(_verify(threshold), "block LONG, doc LONG, line LONG"))
+
+    nearest = frozen(by_bucket.applyInArrow(lambda postings: _partners(threshold)(postings), PAIRS))
+    matched = matching(nearest)
+    open_ = nearest.groupBy("doc", "line").agg(F.collect_set("bucket").alias("buckets"), F.max("more").alias("more")).where("more")
+    open_ = open_.join(matched, ["doc", "line"], "left_anti").select(F.explode("buckets").alias("bucket"), "doc", "line")
+    matched = matched.union(matching(by_bucket.cogroup(open_.groupBy("bucket")).applyInArrow(_partners(threshold), PAIRS)))
     judged = firsts.withColumn("matched", F.lit(False)).union(matched.withColumn("matched", F.lit(True)))
-    return blocks.cogroup(judged.groupBy("block")).applyInArrow(_cut, "doc_id LONG, n_lines LONG, n_removed LONG, text STRING")
+    kind = docs.schema["row"].dataType.simpleString()
+    return blocks.cogroup(judged.groupBy("block")).applyInArrow(_cut, f"row {kind}, text STRING, n_lines LONG, n_removed LONG")
+
+
+def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, n_lines, n_removed, text``: every row of ``docs`` without lines that match an earlier line.
+
+    Lines are parts of ``text`` between ``\\n``; earlier means a smaller ``doc_id``, or the same and further up.  A
+    line goes when any earlier one matches it, itself removed or not.  Lines without words stay.
+
+    A null text stays null.  Rows without an id count as the last documents.  Different texts that share an id are
+    documents of their own, in a fixed order; rows that repeat both id and text keep the same lines.  Other columns
+    are ignored; an empty table gives an empty result.
+    """
+    found = _without_matches(docs.select("doc_id", F.col("doc_id").cast("long").alias("row"), "text"), threshold)
+    return found.select(F.col("row").alias("doc_id"), "n_lines", "n_removed", "text")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs`` with ``text`` cut and ``n_chars`` brought up to date; rows without an id stay as they are."""
-    cut = remove_repeated_lines(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("text").alias("__cut"))
-    joined = docs.join(cut, "doc_id", "left")
-    return with_length(joined.withColumn("text", F.coalesce("__cut", "text")).select(docs.columns))
+    """All rows of ``docs`` with ``text`` cut and ``n_chars`` brought up to date; see ``remove_repeated_lines``."""
+    others = [c for c in docs.columns if c != "text"]
+    found = _without_matches(docs.select("doc_id", F.struct(*others).alias("row"), "text"), THRESHOLD)
+    return with_length(found.select(*("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
