@@ -6,7 +6,7 @@ The tokenizer's work is done once for each distinct word of the corpus, not for
    list per bucket of a word hash.
 2. A bucket brings the lists of all blocks together, encodes every distinct word once, and answers each list with
    the ids of its words in the same order.
-3. Each block meets the answers again and puts the ids back by the position of their words in each text.  The ids
+3. Each block, its texts compressed, meets the answers again and puts the ids back by the position of their words in each text.  The ids
    are decoded by a join with the vocabulary's pieces, again once per distinct word.
 """
 
@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.llm.blocks import packed, unpack
 from chartlake.llm.encode import encoder, tokenizer_path, words_of
 from chartlake.llm.words import slices
 
@@ -96,7 +97,7 @@ def _join(tokenizer: str):
             for word, start, end in zip(words, [0, *ends], ends):
                 ids_of[word], text_of[word] = data[4 * start : 4 * end], " ".join(decoded[start:end])
         out = []
-        for batch in slices(docs.to_batches()):
+        for batch in slices(unpack(docs.column("rows"))):
             texts = [words_of(text or "") for text in batch.column("text").to_pylist()]
             out.append(
                 pa.RecordBatch.from_arrays(
@@ -128,7 +129,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     docs = docs.withColumn("block", F.shiftright(F.coalesce("doc_id", F.lit(0)), BLOCK_BITS))
     lists = docs.select("block", "text").mapInArrow(_lists(buckets), "bucket INT, block LONG, words BINARY")
     answers = lists.groupBy("bucket").applyInArrow(_encode(tokenizer), "block LONG, words BINARY, counts BINARY, ids BINARY")
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_join(tokenizer), "doc_id LONG, ids BINARY, decoded STRING")
+    return packed(docs).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_join(tokenizer), "doc_id LONG, ids BINARY, decoded STRING")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
