@@ -32,6 +32,9 @@ BLOCK = 2048
 #: Shingles in more than so many documents of a task are counted by matrix product, others pair by pair.
 RARE = 12
 
+#: Tells texts of one id apart.
+COPY = "xxhash64(coalesce(text, ''))"
+
 
 def bands_for(threshold: float, recall: float, rows: int) -> int:
     """The fewest bands of ``rows`` values in which a pair at the threshold meets with probability ``recall``."""
@@ -91,10 +94,11 @@ def _profile(bands: int, rows: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
+                    batch.column("copy"),
                     pa.array(shingles.digests(), pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes.ravel())),
                 ],
-                ["doc_id", "digest", "bands"],
+                ["doc_id", "copy", "digest", "bands"],
             )
 
     return run
@@ -155,12 +159,13 @@ def _verify(threshold: float):
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """Groups of near-duplicate documents: ``doc_id, class_id, n_links, n_copies``, one row per row of ``docs``.
+    """Groups of near-duplicate documents: ``doc_id, class_id, n_links, n_copies, copy``, one row per row of ``docs``.
 
     Two documents are linked when the Jaccard similarity of their shingle sets is at least ``threshold``; a pair
     just at it is found with probability ``recall``, a closer one almost surely.  ``class_id`` is the smallest
     ``doc_id`` reachable over links, ``n_links`` the number of different texts linked to this one, and
-    ``n_copies`` the number of rows with exactly its shingles, itself included.
+    ``n_copies`` the number of rows with exactly its shingles, itself included.  ``copy`` is a digest of the text,
+    which tells apart different texts that share an id.
 
     Texts without words (null, empty) are copies of each other and link to nothing else.  Repeated rows are
     copies.  A row with a null ``doc_id`` belongs to the class of its copies.  Columns other than ``doc_id`` and
@@ -168,7 +173,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = frozen(
-        docs.mapInArrow(_profile(bands_for(threshold, recall, ROWS_PER_BAND), ROWS_PER_BAND), "doc_id LONG, digest BINARY, bands ARRAY<LONG>")
+        docs.withColumn("copy", F.expr(COPY)).mapInArrow(
+            _profile(bands_for(threshold, recall, ROWS_PER_BAND), ROWS_PER_BAND), "doc_id LONG, copy LONG, digest BINARY, bands ARRAY<LONG>"
+        )
     )
     classes = profile.groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("bands").alias("bands"))
     classes = frozen(classes)
@@ -200,20 +207,22 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     )
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("class_id"))
     members = grouped.join(smallest, "group").select(F.col("node").alias("digest"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return profile.select("doc_id", "digest").join(members, "digest").select("doc_id", "class_id", "n_links", "n_copies")
+    return profile.select("doc_id", "copy", "digest").join(members, "digest").select("doc_id", "class_id", "n_links", "n_copies", "copy")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The first document of each group of near duplicates, with all its columns; of rows repeating an id one stays.
+    """The first document of each group of near duplicates, with all its columns.
 
-    Rows without an id can't be told apart and stay.
+    Of rows that repeat both id and text one stays; different texts that share an id are judged one by one.  Rows
+    without an id can't be told apart and stay.
     """
-    found = near_duplicates(docs)
-    later = found.where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    later = near_duplicates(docs).where("doc_id != class_id").select(F.col("doc_id").alias("__id"), F.col("copy").alias("__copy")).distinct()
+    kept = docs.withColumn("__key", F.expr(COPY))
+    kept = kept.join(later, (F.col("doc_id") == F.col("__id")) & (F.col("__key") == F.col("__copy")), "left_anti")
+    known = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "__key"])
+    return known.union(kept.where("doc_id IS NULL")).drop("__key")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class, links and copies of every document."""
-    return near_duplicates(spark.read.parquet(os.path.join(tables_dir, "documents.parquet")))
+    return near_duplicates(spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))).drop("copy")
