@@ -8,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chartlake.llm.words import slices
+
 #: A task packs what it has read so far once it holds so many bytes.
-HELD = 1 << 25
+HELD = 1 << 24
+#: Bytes of text in a record, unless one text is longer; small records spare the heap of executors.
+RECORD = 1 << 19
 
 
 def pack(rows: pa.Table) -> bytes:
@@ -25,7 +29,7 @@ def unpack(records: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(record.as_buffer())
 
 
-def _packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(held)
     block = rows.column("block").to_numpy()
     order = np.argsort(block, kind="stable")
@@ -33,8 +37,10 @@ def _packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = rows.drop_columns("block")
     if len(cuts) > 1:
         rows = rows.take(pa.array(order))
-    parts = [pack(rows.slice(a, b - a)) for a, b in zip(cuts, [*cuts[1:], len(order)])]
-    return pa.RecordBatch.from_arrays([pa.array(block[order[cuts]]), pa.array(parts, pa.binary())], ["block", "rows"])
+    for start, end in zip(cuts, [*cuts[1:], len(order)]):
+        for part in slices(rows.slice(start, end - start).combine_chunks().to_batches(), most=RECORD):
+            record = pack(pa.Table.from_batches([part]))
+            yield pa.RecordBatch.from_arrays([pa.array(block[order[[start]]]), pa.array([record], pa.binary())], ["block", "rows"])
 
 
 def _pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,14 +50,14 @@ def _pack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(batch)
             size += batch.nbytes
         if size > HELD:
-            yield _packed(held)
+            yield from _packed(held)
             held, size = [], 0
     if held:
-        yield _packed(held)
+        yield from _packed(held)
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``block, rows``: the rows of ``docs`` without their column ``block`` (a long), packed by its value.
+    """``block, rows``: the rows of ``docs``, among them ``text``, without their column ``block`` (a long), packed by its value.
 
     A block may come in several records.  Null values stay; an empty table gives no record.
     """
