@@ -312,20 +312,28 @@ def _without_matches(docs: DataFrame, threshold: float) -> DataFrame:
     postings = blocks.cogroup(firsts.groupBy("block")).applyInArrow(_postings(counts, threshold, buckets), "bucket INT, postings BINARY")
     by_bucket = postings.groupBy("bucket")
 
+    # All of this is one job, and each table that is used more than once is used with all its columns: only then does
+    # Spark shuffle it once.
+    def gathered(found: DataFrame) -> DataFrame:
+        """Pairs of lines with the rare words that they share."""
+        return found.groupBy(PAIR).agg(F.collect_list(F.struct("bucket", "least", "more")).alias("words"))
+
     def matching(pairs: DataFrame) -> DataFrame:
-        """Lines that match an earlier one, of pairs given once for each rare word they share."""
-        pairs = pairs.groupBy(PAIR).agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least").select(PAIR)
+        """The lines that match the earlier one of their pair."""
+        pairs = pairs.where("size(words) >= words[0].least").select(PAIR)
         # A block asks once for each earlier line, however many of its own lines are compared with it.
         asked = pairs.select("block", "other_block", "other_doc", "other_line").distinct()
         fetched = blocks.cogroup(asked.groupBy("other_block")).applyInArrow(_fetch, "block LONG, lines BINARY")
         rows = pairs.drop("other_block").unionByName(fetched, allowMissingColumns=True)
-        return frozen(blocks.cogroup(rows.groupBy("block")).applyInArrow(_verify(threshold), "block LONG, doc LONG, line LONG"))
+        return blocks.cogroup(rows.groupBy("block")).applyInArrow(_verify(threshold), "block LONG, doc LONG, line LONG").distinct()
 
-    nearest = frozen(by_bucket.applyInArrow(lambda postings: _partners(threshold)(postings), PAIRS))
+    nearest = gathered(by_bucket.applyInArrow(lambda postings: _partners(threshold)(postings), PAIRS))
     matched = matching(nearest)
-    open_ = nearest.groupBy("doc", "line").agg(F.collect_set("bucket").alias("buckets"), F.max("more").alias("more")).where("more")
+    open_ = nearest.select("doc", "line", F.explode("words").alias("word")).groupBy("doc", "line")
+    open_ = open_.agg(F.collect_set("word.bucket").alias("buckets"), F.max("word.more").alias("more")).where("more")
     open_ = open_.join(matched, ["doc", "line"], "left_anti").select(F.explode("buckets").alias("bucket"), "doc", "line")
-    matched = matched.union(matching(by_bucket.cogroup(open_.groupBy("bucket")).applyInArrow(_partners(threshold), PAIRS)))
+    others = gathered(by_bucket.cogroup(open_.groupBy("bucket")).applyInArrow(_partners(threshold), PAIRS))
+    matched = matched.union(matching(others))
     judged = firsts.withColumn("matched", F.lit(False)).union(matched.withColumn("matched", F.lit(True)))
     kind = docs.schema["row"].dataType.simpleString()
     return blocks.cogroup(judged.groupBy("block")).applyInArrow(_cut, f"row {kind}, text STRING, n_lines LONG, n_removed LONG")
