@@ -231,4 +231,5 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of every document in the packed sequences, with a checksum of its ids."""
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     pieces = stored_pieces(docs, tokenizer_path("byte_bpe_50k.json"))
-    return place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    placed = place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
