@@ -1,29 +1,23 @@
 """Similar videos by their tags, which only raw items keep: recommendations for videos too new to have charted much.
 
-Videos are compared by the cosine of their tags, each weighted by how rare it is.  Comparing all videos that share a
-tag would pair nearly everything through tags such as "music".  So tags are split by the number of videos that have them:
-
-- Rare tags propose pairs, at most ``COMMON`` for each video and tag, and these are scored on all their tags.
-- Common tags propose no pairs of videos.  Two videos that share common tags only are the more similar the fewer other
-  tags the second has, whatever else the first has.  So for each distinct set of common tags the few videos with the least
-  other weight stand for all, and sets are compared instead of videos.  Only sets of videos whose best matches so far lie
-  below what common tags could still give, an upper bound from the weight of these tags, are compared at all.
-
-Both parts together give the exact result.
+Videos are compared by the cosine of their tags, each weighted by how rare it is.  Tags such as "music" are shared by so
+many videos that most pairs have something in common.  So pairs are scored where two buckets of videos meet
+(:mod:`chartlake.operators.overlap`), and only the best matches of each video leave there.  The result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import session
 from chartlake.functions import columns as C
+from chartlake.operators import overlap
 from chartlake.operators import snapshots as snap
 from chartlake.sources import tables, zones
 
 TOP = 10
-#: A tag that more videos have proposes no pairs.
+#: A tag that more videos have is not rare.
 COMMON = 100
 EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -37,11 +31,6 @@ def video_tags(files: DataFrame) -> DataFrame:
     return texts.select("video_id", tag.alias("tag")).where("tag <> ''").distinct()
 
 
-def _total(weights: str | Column) -> Column:
-    """Sum of an array of weights in a fixed order, so that equal sets have equal sums."""
-    return F.aggregate(F.array_sort(weights), F.lit(0.0), lambda total, w: total + w)
-
-
 def weigh(tags: DataFrame, common: int) -> DataFrame:
     """Adds ``weight`` (squared) and ``rare`` to ``video_id, tag``; tags that every video has weigh nothing and go."""
     videos = tags.select("video_id").distinct().count()
@@ -50,15 +39,6 @@ def weigh(tags: DataFrame, common: int) -> DataFrame:
     return tags.join(counts.select("tag", weight.alias("weight"), (F.col("n") <= common).alias("rare")), "tag")
 
 
-def profiles(weighted: DataFrame) -> DataFrame:
-    """Per video: ``length`` of its tag vector and its ``common`` tags with their weights."""
-    own = weighted.groupBy("video_id").agg(
-        F.collect_list("weight").alias("weights"),
-        F.array_sort(F.collect_list(F.when(~F.col("rare"), F.struct("tag", "weight")))).alias("common"),
-    )
-    return own.select("video_id", F.sqrt(_total("weights")).alias("length"), "common")
-
-
 def rare_tag_pairs(weighted: DataFrame) -> DataFrame:
     """``video_id, related_id, rare``: every two videos that share a rare tag, with the weight of the rare tags shared."""
     rare = weighted.where("rare").select("tag", "weight", "video_id")
@@ -67,56 +47,16 @@ def rare_tag_pairs(weighted: DataFrame) -> DataFrame:
     return pairs.groupBy("video_id", "related_id").agg(F.sum("weight").alias("rare"))
 
 
-def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    order = Window.partitionBy("video_id").orderBy(F.desc("similarity"), "related_id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-
-
-def score_rare(weighted: DataFrame, own: DataFrame) -> DataFrame:
-    """Similarity on all tags of the pairs that rare tags propose."""
-    other = own.select(F.col("video_id").alias("related_id"), F.col("length").alias("other_length"), F.col("common").alias("other_common"))
-    pairs = rare_tag_pairs(weighted).join(own, "video_id").join(other, "related_id")
-    shared = _total(F.transform(F.array_intersect("common", "other_common"), lambda t: t["weight"]))
-    similarity = (F.col("rare") + shared) / (F.col("length") * F.col("other_length"))
-    return pairs.select("video_id", "related_id", similarity.alias("similarity"))
-
-
-def score_common(own: DataFrame, settled: DataFrame, top: int) -> DataFrame:
-    """The best matches by common tags alone, for videos that could still gain from them.
-
-    ``settled`` has the similarity ``least`` of the last of ``top`` matches found so far.
-    """
-    tagged = own.where(F.size("common") > 0)
-    bound = F.sqrt(_total(F.transform("common", lambda t: t["weight"]))) / F.col("length")
-    open_ = tagged.join(settled, "video_id", "left").where(F.col("least").isNull() | (F.col("least") <= bound + 1e-8)).drop("least")
-    shortest = Window.partitionBy("common").orderBy("length", "video_id")
-    members = tagged.withColumn("place", F.row_number().over(shortest)).where(F.col("place") <= top + 1)
-
-    ask = open_.select("common").distinct().select(F.col("common").alias("asked"), F.explode("common").alias("t"))
-    sets = tagged.select("common").distinct().select("common", F.explode("common").alias("t"))
-    shared = ask.join(sets, "t").groupBy("asked", "common").agg(F.collect_list("t.weight").alias("weights"))
-    shared = shared.select("asked", "common", _total("weights").alias("shared"))
-    found = shared.join(members.select("common", F.col("video_id").alias("related_id"), F.col("length").alias("other_length")), "common")
-    best = Window.partitionBy("asked").orderBy(F.desc(F.round(F.col("shared") / F.col("other_length"), 12)), "related_id")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top + 1)
-    found = found.select(F.col("asked").alias("common"), "related_id", "shared", "other_length")
-    pairs = open_.join(found, "common").where("video_id <> related_id")
-    return pairs.select("video_id", "related_id", (F.col("shared") / (F.col("length") * F.col("other_length"))).alias("similarity"))
-
-
 def tag_related_videos(files: DataFrame, top: int = TOP, common: int = COMMON) -> DataFrame:
     """``video_id, rank, related_id, similarity``: up to ``top`` other videos with the most similar tags.
 
-    Ties go to the smaller id.  Videos without tags, or with none that tells them apart, get no rows.
+    Ties go to the smaller id.  Videos without tags, or with none that tells them apart, get no rows.  Which tags count as
+    ``common`` does not change the result.
     """
-    weighted = zones.frozen(weigh(zones.frozen(video_tags(files)), common))
-    own = zones.frozen(profiles(weighted))
-    rare = zones.frozen(score_rare(weighted, own))
-    settled = _ranked(rare, top).where(F.col("rank") == top).select("video_id", F.col("similarity").alias("least"))
-    # a pair may come from both parts; only the larger value counts all its tags
-    both = rare.unionByName(score_common(own, settled, top)).groupBy("video_id", "related_id")
-    scored = both.agg(F.round(F.max("similarity"), 9).alias("similarity")).where("similarity > 0")
-    return _ranked(scored, top).select("video_id", "rank", "related_id", "similarity")
+    weighted = weigh(zones.frozen(video_tags(files)), common)
+    members = weighted.select(F.col("video_id").alias("set_id"), F.col("tag").alias("element"), "weight")
+    found = overlap.closest_sets(members, top).where("score > 0")
+    return found.select(F.col("set_id").alias("video_id"), "rank", F.col("other_id").alias("related_id"), F.col("score").alias("similarity"))
 
 
 def run_tag_related_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
