@@ -31,6 +31,8 @@ ROWS_PER_BAND = 8
 BLOCK = 2048
 #: Shingles in more than so many documents of a task are counted by matrix product, others pair by pair.
 RARE = 12
+#: Rows of a table of all pairs of texts that are compared at a time.
+STRIP = 256
 
 #: Tells texts of one id apart.
 COPY = "xxhash64(coalesce(text, ''))"
@@ -87,7 +89,7 @@ class Shingles:
 
 def _profile(bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=1 << 18):
             shingles = Shingles(batch.column("text"))
             hashes = shingles.band_hashes(bands, rows).view(np.int64)
             ends = np.cumsum(np.where(shingles.count > 0, bands, 0))
@@ -139,7 +141,11 @@ def _verify(threshold: float):
         node = table.column("node").to_pylist()
         true = np.array([a == b for a, b in zip(shingles.digests(), node)], bool)  # an id may name several texts
         shared = intersections(shingles)
-        linked = shared >= threshold * (shingles.count[:, None] + shingles.count[None, :] - shared) - 1e-6
+        linked = np.empty(shared.shape, bool)
+        strips = [slice(at, at + STRIP) for at in range(0, len(node), STRIP)]
+        for k in strips:
+            linked[k] = shared[k] >= threshold * (shingles.count[k, None] + shingles.count[None, :] - shared[k]) - 1e-6
+        del shared
         linked &= (true[:, None] & true[None, :]) & (shingles.count > 0)[:, None]
         np.fill_diagonal(linked, False)
         block = table.column("block").to_numpy()
@@ -147,7 +153,7 @@ def _verify(threshold: float):
             linked &= block[:, None] != block[None, :]
         root = np.arange(len(node))
         while True:
-            least = np.minimum(root, np.where(linked, root[None, :], len(node)).min(axis=1))
+            least = np.minimum(root, np.concatenate([root[:0], *(np.where(linked[k], root[None, :], len(node)).min(axis=1) for k in strips)]))
             least = least[least]
             if (least == root).all():
                 break

@@ -29,6 +29,8 @@ PATTERNS = (
 )
 LEARNED = "learned"
 
+#: Bytes of text whose tokens are tagged at a time; each takes about a hundred bytes of memory.
+SLICE = 1 << 18
 SAMPLE_DOCUMENTS = 300
 TRAINING_LINES = 1500
 #: Few lines are used again, each time with other secrets, until there are so many.
@@ -323,7 +325,7 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             spans = [[{"kind": k, "start": a, "end": b} for a, k, b in own] for own in find_spans(field, batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(spans, kind)], ["doc_id", "spans"])
 
@@ -343,7 +345,7 @@ def redact(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
         return "".join([*parts, text[at:]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             found = find_spans(field, batch.column("text"))
             texts = [t if not s else masked(t, s) for t, s in zip(batch.column("text").to_pylist(), found)]
             at = batch.schema.get_field_index("text")

@@ -52,7 +52,7 @@ def segment_hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, base
     """Hash of ``values[first..last]`` for each pair; equal runs have equal hashes wherever they stand."""
     if not len(first):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(base, 1 << max(20, int(len(values)).bit_length()))
+    power, inverse = _powers(base, 1 << max(18, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=sums[1:])
     return mix((sums[last + 1] - sums[first]) * inverse[first])
