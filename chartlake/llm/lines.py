@@ -5,7 +5,8 @@ Two lines match when the Jaccard similarity of their sets of words is at least t
 1. Lines with equal sets are found by a digest; only the first of them goes on.
 2. The words of a line are ordered by rarity.  Lines that match share some of their few rarest words (prefix filter;
    long lines must share several), are of similar size (length filter), and have enough words left after one they
-   share (positional filter).  A 64-bit parity of all words bounds how far two sets differ.
+   share (positional filter).  A parity of all words bounds how far two sets differ; long lines have one of 128 bits,
+   as 64 say little about them.
 3. A line is compared with the earliest candidate under each of its words.  Lines that no such candidate matches are
    compared with all the others.  So a large group of similar lines costs a few comparisons per line, not all pairs,
    and no match is lost.
@@ -34,11 +35,13 @@ THRESHOLD = 0.8
 #: Words are counted in 2**RARITY_BITS classes of their hash, which are enough to order them by rarity.
 RARITY_BITS = 17
 BLOCK_BITS = 11
-#: From so many words on, the parity says little, and lines must share one more rare word for each so many words.
-LONG = 64
+#: Lines of so many words have a parity of 128 bits.
+WIDE = 80
+#: From so many words on, even that says little, and lines must share one more rare word for each so many words.
+LONG = 192
 LAST = np.iinfo(np.int64).max
 
-POSTING = np.dtype([("word", "<u4"), ("doc", "<i8"), ("line", "<i8"), ("size", "<u4"), ("place", "<u4"), ("parity", "<u8")])
+POSTING = np.dtype([("word", "<u4"), ("doc", "<i8"), ("line", "<i8"), ("size", "<u4"), ("place", "<u4"), ("parity", "<u8"), ("half", "<u8")])
 PAIR = ["block", "doc", "line", "other_block", "other_doc", "other_line"]
 PAIRS = "bucket INT, block LONG, doc LONG, line LONG, other_block LONG, other_doc LONG, other_line LONG, least INT, more BOOLEAN"
 
@@ -85,6 +88,21 @@ def _shared(size: np.ndarray) -> np.ndarray:
     return 1 + (size >= LONG) + size // LONG
 
 
+def _parity(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Parity of each line's words in 64 classes and, for long lines (else 0), that of one half of each class."""
+    bits = mix(lines.word)
+    bit = np.uint64(1) << (bits >> np.uint64(58))
+    half = lines.sums(bit * (bits & np.uint64(1)), np.bitwise_xor)
+    return lines.sums(bit, np.bitwise_xor), np.where(lines.size >= WIDE, half, np.uint64(0))
+
+
+def _least_difference(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many words the lines of two postings differ at least, by their parities."""
+    whole, half = rows["parity"] ^ others["parity"], rows["half"] ^ others["half"]
+    wide = np.minimum(rows["size"], others["size"]) >= WIDE
+    return np.where(wide, np.bitwise_count(half) + np.bitwise_count(whole ^ half), np.bitwise_count(whole))
+
+
 def _places(rows: pa.RecordBatch, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     """Document and place of each line; the place tells apart different texts of one id."""
     return rows.column("doc").to_numpy()[lines.text], rows.column("copy").to_numpy()[lines.text] + lines.number
@@ -120,21 +138,25 @@ def _postings(counts: np.ndarray, threshold: float, buckets: int):
     def run(docs: pa.Table, firsts: pa.Table) -> pa.Table:
         """The rarest words of the lines that are the first of their kind, packed by bucket."""
         out: dict[int, list[bytes]] = {}
+        firsts = firsts.sort_by("doc")
+        known = firsts.column("doc").to_numpy()
         for batch in slices(unpack(docs.column("rows")), most=1 << 18):
             lines = Lines(batch.column("text"))
             (doc, line), size = _places(batch, lines), lines.size
-            wanted = (size >= least - 1e-9) & _among(doc, line, firsts)
+            ids = batch.column("doc").to_numpy()
+            start, stop = np.searchsorted(known, ids.min()), np.searchsorted(known, ids.max(), side="right")
+            wanted = (size >= least - 1e-9) & _among(doc, line, firsts.slice(start, stop - start))
             key = rarity[_rarity_class(lines.word)] << 32 | np.arange(len(lines.word))
             key.sort()
             order = _regrouped(key & 0xFFFFFFFF, lines.of)
             place = np.arange(len(order)) - lines.first[lines.of]
             prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + _shared(size)
-            parity = lines.sums(np.uint64(1) << (mix(lines.word) >> np.uint64(58)), np.bitwise_xor)
+            parity, half = _parity(lines)
             chosen = np.flatnonzero((place < prefix[lines.of]) & wanted[lines.of])
             of, place, word = lines.of[chosen], place[chosen], lines.word[order[chosen]]
             rows = np.empty(len(of), POSTING)
             rows["word"], rows["place"] = word & np.uint64(0xFFFFFFFF), place
-            rows["doc"], rows["line"], rows["size"], rows["parity"] = doc[of], line[of], size[of], parity[of]
+            rows["doc"], rows["line"], rows["size"], rows["parity"], rows["half"] = doc[of], line[of], size[of], parity[of], half[of]
             bucket = ((word >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -166,7 +188,7 @@ def _partners(threshold: float):
         rows = rows[np.lexsort((rows["line"], rows["doc"], rows["word"]))]
         first = np.flatnonzero(np.diff(rows["word"].astype(np.int64), prepend=-1))
         head = np.repeat(first, np.diff(first, append=len(rows)))
-        size, parity = rows["size"].astype(np.int32), rows["parity"].copy()
+        size = rows["size"].astype(np.int32)
         left, shared = size - rows["place"].astype(np.int32), _shared(size)
         open_ = np.flatnonzero(np.arange(len(rows)) > head)
         if unmatched is not None:
@@ -179,8 +201,8 @@ def _partners(threshold: float):
             near = np.flatnonzero(small >= threshold * large - 1e-9)
             a, b, both = open_[near], other[near], small[near] + large[near]
             common = np.ceil(threshold / (1 + threshold) * both - 1e-9)
-            good = np.bitwise_count(parity[a] ^ parity[b]) <= both - 2 * common
-            good &= np.minimum(left[a], left[b]) > common - np.minimum(shared[a], shared[b])
+            good = np.minimum(left[a], left[b]) > common - np.minimum(shared[a], shared[b])
+            good &= _least_difference(rows[a], rows[b]) <= both - 2 * common
             good &= (rows["doc"][a] != rows["doc"][b]) | (rows["line"][a] != rows["line"][b])
             late.append(a[good])
             early.append(b[good])

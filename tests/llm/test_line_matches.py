@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartlake.llm import lines, near, word_table
+from chartlake.llm.blocks import pack
 from chartlake.llm.encode import tokenizer_path
 
 SCHEMA = "doc_id LONG, text STRING, lang STRING, n_chars LONG, row STRING"
@@ -55,6 +58,26 @@ def test_same_lines_go_as_when_all_pairs_are_compared(spark, seed):
     assert [got[k] for k in range(len(texts))] == want
 
 
+def candidates(texts: list[str], rare: str) -> set[tuple[int, int]]:
+    """Documents of one line each whose lines are to be compared word by word, if the words of ``rare`` are the rarest."""
+    counts = np.ones(1 << lines.RARITY_BITS, np.int64)
+    counts[lines._rarity_class(lines.Lines(pa.array([rare])).word)] = 0
+    ids = pa.array(range(len(texts)), pa.int64())
+    zeros = pa.array([0] * len(texts), pa.int64())
+    docs = pa.table({"rows": pa.array([pack(pa.table({"doc": ids, "copy": zeros, "text": texts}))], pa.binary())})
+    all_lines = pa.table({"doc": ids, "line": zeros})
+    found = lines._partners(lines.THRESHOLD)(lines._postings(counts, lines.THRESHOLD, 1)(docs, all_lines), all_lines)
+    return set(zip(found["doc"].to_pylist(), found["other_doc"].to_pylist()))
+
+
+def test_long_lines_are_not_compared_for_a_few_rare_words():
+    rng = random.Random(3)
+    rare = " ".join(f"rare{k}" for k in range(8))
+    texts = [" ".join([rare, *(f"w{rng.randrange(10**6)}" for _ in range(150))]) for _ in range(40)]
+    texts.append(texts[7] + " and one more")
+    assert candidates(texts, rare) == {(40, 7)}
+
+
 def test_different_texts_of_one_id_all_stay(spark):
     texts = ["one two three four five six seven", "a b c d e f g h", "red green blue black white grey pink", None, ""]
     rows = [(key, text, "en", 0, f"{key}") for key in (5, None) for text in texts] + [(5, texts[0], "en", 0, "5")]
