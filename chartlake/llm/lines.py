@@ -61,8 +61,8 @@ class Lines:
 
     def __init__(self, texts: pa.Array):
         words = Words(texts)
-        ends = np.concatenate([[0], np.cumsum(words.data == 10)])
-        number = ends[words.start] - ends[words.offsets[words.text]]
+        ends = np.flatnonzero(words.data == 10)
+        number = np.searchsorted(ends, words.start) - np.searchsorted(ends, words.offsets)[words.text]
         key = words.text.astype(np.int64) << 32 | number
         new = np.diff(key, prepend=-1) != 0
         self.text, self.number = words.text[new], number[new]
@@ -185,34 +185,44 @@ def _partners(threshold: float):
     def run(table: pa.Table, unmatched: pa.Table | None = None) -> pa.Table:
         """Earlier candidates under each word: the first for every line, or all for the unmatched ones."""
         rows = np.concatenate([np.empty(0, POSTING), *map(_read_postings, table.column("postings").to_pylist())])
-        rows = rows[np.lexsort((rows["line"], rows["doc"], rows["word"]))]
-        first = np.flatnonzero(np.diff(rows["word"].astype(np.int64), prepend=-1))
-        head = np.repeat(first, np.diff(first, append=len(rows)))
+        rows = rows[_regrouped(np.lexsort((rows["line"], rows["doc"])), rows["word"].astype(np.int64))]
+        count, new = len(rows), np.diff(rows["word"].astype(np.int64), prepend=-1) != 0
+        rank = np.arange(count) - np.maximum.accumulate(np.where(new, np.arange(count), 0))
         size = rows["size"].astype(np.int32)
-        left, shared = size - rows["place"].astype(np.int32), _shared(size)
-        open_ = np.flatnonzero(np.arange(len(rows)) > head)
+        shared = _shared(size)
+        # Lines that match have so many words in common for each of their own, and each has as many from the shared one on.
+        common = threshold / (1 + threshold) * size
+        spare = size - rows["place"].astype(np.int32) + shared - 1 - common + 1e-9
+        # Sizes that can match are of one class or of neighbouring ones; rows of one word and class stand together.
+        kind = (np.cumsum(new) * 256 + (np.log(size) / (1e-6 - np.log(threshold))).astype(np.int64)) * count
+        by_size = np.sort(kind + np.arange(count))
+        order = by_size % max(count, 1)
+        waiting = order[rank[order] > 0]
         if unmatched is not None:
-            open_ = open_[_among(rows["doc"][open_], rows["line"][open_], unmatched)]
-        late, early, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        step = 0
-        while len(open_):
-            other = head[open_] + step
-            small, large = np.minimum(size[open_], size[other]), np.maximum(size[open_], size[other])
-            near = np.flatnonzero(small >= threshold * large - 1e-9)
-            a, b, both = open_[near], other[near], small[near] + large[near]
-            common = np.ceil(threshold / (1 + threshold) * both - 1e-9)
-            good = np.minimum(left[a], left[b]) > common - np.minimum(shared[a], shared[b])
-            good &= _least_difference(rows[a], rows[b]) <= both - 2 * common
-            good &= (rows["doc"][a] != rows["doc"][b]) | (rows["line"][a] != rows["line"][b])
-            late.append(a[good])
-            early.append(b[good])
-            step += 1
-            rest = head[open_] + step < open_
-            more.append(rest[near[good]])
-            if unmatched is None:
-                rest[near[good]] = False
-            open_ = open_[rest]
-        late, early, more = np.concatenate(late), np.concatenate(early), np.concatenate(more)
+            waiting = waiting[_among(rows["doc"][waiting], rows["line"][waiting], unmatched)]
+        late, early = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for neighbour in (0, -1, 1):
+            start = kind[waiting] + neighbour * count
+            first = np.searchsorted(by_size, start)
+            earlier = np.searchsorted(by_size, start + waiting) - first
+            found, step = np.zeros(len(waiting), bool), 0
+            open_ = np.flatnonzero(earlier)
+            while len(open_):
+                a, b = waiting[open_], order[first[open_] + step]
+                near = np.flatnonzero((spare[a] >= common[b]) & (spare[b] >= common[a]))
+                a, b = a[near], b[near]
+                good = _least_difference(rows[a], rows[b]) <= size[a] + size[b] - 2 * np.ceil(common[a] + common[b] - 1e-9)
+                good &= (rows["doc"][a] != rows["doc"][b]) | (rows["line"][a] != rows["line"][b])
+                late.append(a[good])
+                early.append(b[good])
+                step += 1
+                rest = earlier[open_] > step
+                if unmatched is None:
+                    found[open_[near[good]]] = True
+                    rest[near[good]] = False
+                open_ = open_[rest]
+            waiting = waiting[~found]
+        late, early = np.concatenate(late), np.concatenate(early)
         a, b = rows[late], rows[early]
         bucket = table.column("bucket")[0].as_py() if table.num_rows else 0
         return pa.table(
@@ -225,7 +235,7 @@ def _partners(threshold: float):
                 "other_doc": pa.array(b["doc"]),
                 "other_line": pa.array(b["line"]),
                 "least": pa.array(np.minimum(shared[late], shared[early]), pa.int32()),
-                "more": pa.array(more),
+                "more": pa.array(rank[late] > 1),
             }
         )
 
